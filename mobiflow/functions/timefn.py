@@ -44,6 +44,12 @@ def end_of_local_day(day: Column) -> Column:
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.lit(23), F.lit(59), F.lit(59))
 
 
+def local_hour(t: Column, zone: str) -> Column:
+    """The local date-time (timestamp_ntz) of ``t`` in ``zone``, truncated to the hour."""
+    w = local_wall_clock(t, zone)
+    return F.make_timestamp_ntz(F.year(w), F.month(w), F.dayofmonth(w), F.hour(w), F.lit(0), F.lit(0))
+
+
 def hour_floor_utc(t: Column) -> Column:
     """The instant truncated to its whole UTC hour (timestamp)."""
     m = F.unix_micros(t)
