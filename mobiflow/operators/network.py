@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from mobiflow.functions import geo
 from mobiflow.operators import graph
 from mobiflow.operators.ranking import row_number_within
+from pyspark import cloudpickle
+
+# Python functions of this module run on executors; ship them by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEGMENT_COLUMNS = ["segment_id", "name", "osm_id", "tag_id", "segment_length", "source_node", "target_node",
                    "source_osm", "target_osm", "time_secs_fwd", "time_secs_bwd", "one_way", "max_speed_fwd",
