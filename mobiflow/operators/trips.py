@@ -65,7 +65,11 @@ def with_day_status(bounds: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def daily_trip_counts(trips: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per local start day: trip ids started, wholly within the day, and spanning past it."""
-    status = with_day_status(trip_bounds(trips), zone)
+    return daily_counts_from_bounds(trip_bounds(trips), zone)
+
+
+def daily_counts_from_bounds(bounds: DataFrame, zone: str = "UTC") -> DataFrame:
+    status = with_day_status(bounds, zone)
     return (status.groupBy(F.col("start_day").alias("day"))
             .agg(F.count("*").alias("trips_started"),
                  F.count(F.when(F.col("within"), 1)).alias("trips_within"))

@@ -172,15 +172,17 @@ def export_trips(spark: SparkSession, data_dir: str, directory: str | None = Non
     return read_trip_file(spark, path)
 
 
-def export_all_days(trips: DataFrame, directory: str, zone: str = "UTC",
-                    days: list[dt.date] | None = None) -> dict[dt.date, tuple[str, int]]:
-    """Write the file of every day with whole trips (or only of ``days``) in one pass.
+def export_all_days(trips: DataFrame, directory: str, zone: str = "UTC", days: list[dt.date] | None = None,
+                    only_days: list[dt.date] | None = None) -> dict[dt.date, tuple[str, int]]:
+    """Write the file of every day with whole trips in one pass.
 
-    Returns {day: (path, features)}. Days listed in ``days`` without whole
-    trips get an empty collection.
+    With ``only_days`` only those days are considered. Days listed in
+    ``days`` get a file even without whole trips (an empty collection).
+    Returns {day: (path, features)}.
     """
     spark = trips.sparkSession
-    day_frame = spark.createDataFrame([(d,) for d in days], "day date") if days is not None else None
+    wanted = sorted(set(days or []) | set(only_days or [])) if (days or only_days) else None
+    day_frame = spark.createDataFrame([(d,) for d in wanted], "day date") if wanted is not None else None
     groups = ops.day_export_groups(trips, zone, day_frame)
     feats = groups.select("day", *TRIP_ORDER, ops.feature_json(groups).alias("feature"))
     return write_collections(feats, "feature", TRIP_ORDER, directory, trip_file_name, by="day", also=days)

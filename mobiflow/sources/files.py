@@ -98,6 +98,7 @@ class Fs:
     def replace(self, src: str, dst: str) -> None:
         """Move ``src`` onto ``dst`` in one rename, replacing an older ``dst``."""
         jvm = self.jvm
+        self.fs.mkdirs(self.path(dst).getParent())
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.path(dst).toUri(), self.conf)
         opts = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
         opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
