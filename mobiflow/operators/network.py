@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mobiflow.functions import geo
 from mobiflow.operators import graph
@@ -194,7 +195,7 @@ def segment_geometry_check(ways: DataFrame, vertices: DataFrame, tolerance_m: fl
     return j.filter(bad).select("gid", "start_gap_m", "end_gap_m", "line_m", "length_m")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
     """Unicode NFC, outer white space stripped, inner runs of white space collapsed to one space."""
     return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()))

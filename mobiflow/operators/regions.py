@@ -196,3 +196,25 @@ def district_hourly_presence(deduped: DataFrame, regions: DataFrame, zone: str =
     hour = timefn.local_hour(F.col("t"), zone)
     return (per_pos.groupBy("region_id", hour.alias("hour"))
             .agg(F.count("*").alias("positions"), F.countDistinct("vehicle_id").alias("vehicles")))
+
+
+def polygon_validity(polygons: DataFrame) -> DataFrame:
+    """Map polygon rows unusable for containment: NULL or empty areas, empty parts, or bad rings.
+
+    A ring is bad with fewer than four points, a NULL point, or different first and last points.
+    """
+    way = F.col("way")
+    rings = F.flatten(way)
+
+    def bad(ring: Column) -> Column:
+        open_ring = F.coalesce(F.element_at(ring, 1) != F.element_at(ring, -1), F.lit(True))
+        return (F.size(ring) < 4) | F.exists(ring, lambda p: p.isNull()) | open_ring
+
+    counted = polygons.select(
+        "osm_id", "name", way.isNull().alias("null_way"),
+        F.coalesce(F.size(way), F.lit(0)).cast("int").alias("parts"),
+        F.coalesce(F.size(rings), F.lit(0)).cast("int").alias("rings"),
+        F.coalesce(F.size(F.filter(rings, bad)), F.lit(0)).cast("int").alias("bad_rings"),
+        F.coalesce(F.exists(way, lambda part: F.size(part) == 0), F.lit(False)).alias("empty_part"))
+    broken = F.col("null_way") | (F.col("parts") == 0) | F.col("empty_part") | (F.col("bad_rings") > 0)
+    return counted.filter(broken).select("osm_id", "name", "parts", "rings", "bad_rings")

@@ -149,3 +149,35 @@ def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), "row_count", "null_required")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DIRECTED_ARCS_SQL = """SELECT gid AS segment_id, source AS src, target AS dst, length_m AS cost, 'fwd' AS direction FROM road_ways
+UNION ALL
+SELECT gid, target, source, length_m * sign(reverse_cost_s), 'bwd' FROM road_ways WHERE length_m * sign(reverse_cost_s) >= 0"""
+NODE_DEGREE_SQL = f"""WITH a AS ({DIRECTED_ARCS_SQL}),
+ends AS (SELECT src AS node, dst AS other, 1 AS o, 0 AS i FROM a UNION ALL SELECT dst, src, 0, 1 FROM a)
+SELECT node, CAST(sum(o) AS BIGINT) AS out_arcs, CAST(sum(i) AS BIGINT) AS in_arcs,
+  count(DISTINCT other) FILTER (WHERE other <> node) AS neighbours FROM ends GROUP BY node"""
+ROAD_SEGMENTS_PROJECTED_SQL = """SELECT gid AS segment_id, name, osm_id, tag_id, length_m AS segment_length,
+  source AS source_node, target AS target_node, source_osm, target_osm, cost_s AS time_secs_fwd,
+  reverse_cost_s AS time_secs_bwd, one_way, maxspeed_forward AS max_speed_fwd, maxspeed_backward AS max_speed_bwd,
+  priority, [{'x': 6378137.0 * radians(p.x), 'y': 6378137.0 * ln(tan(pi() / 4 + radians(p.y) / 2))} FOR p IN the_geom]
+    AS segment_geo FROM road_ways"""
+KEY_VIOLATIONS_SQL = """SELECT 'road_ways.gid' AS check_name, CAST(gid AS VARCHAR) AS key_value, count(*) AS occurrences
+  FROM road_ways GROUP BY gid HAVING count(*) > 1 OR gid IS NULL
+UNION ALL SELECT 'road_vertices.id', CAST(id AS VARCHAR), count(*) FROM road_vertices GROUP BY id
+  HAVING count(*) > 1 OR id IS NULL
+UNION ALL SELECT 'district_stats.municipality_id', CAST(municipality_id AS VARCHAR), count(*) FROM district_stats
+  GROUP BY municipality_id HAVING count(*) > 1 OR municipality_id IS NULL
+UNION ALL SELECT 'district_stats.municipality_name', municipality_name, count(*) FROM district_stats
+  GROUP BY municipality_name HAVING count(*) > 1 AND municipality_name IS NOT NULL"""
+INPUT_SCHEMA_CHECK_SQL = """SELECT 'road_ways' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE gid IS NULL
+  OR source IS NULL OR target IS NULL OR length_m IS NULL OR reverse_cost_s IS NULL OR the_geom IS NULL) AS null_required
+  FROM road_ways
+UNION ALL SELECT 'road_vertices', count(*), count(*) FILTER (WHERE id IS NULL OR the_geom IS NULL) FROM road_vertices
+UNION ALL SELECT 'map_polygons', count(*), count(*) FILTER (WHERE way IS NULL) FROM map_polygons
+UNION ALL SELECT 'district_stats', count(*), count(*) FILTER (WHERE municipality_id IS NULL OR municipality_name IS NULL)
+  FROM district_stats
+UNION ALL SELECT 'trips', count(*), count(*) FILTER (WHERE trip_id IS NULL OR vehicle_id IS NULL OR trip IS NULL) FROM trips"""

@@ -74,3 +74,28 @@ def road_topology_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return osm.boundary_polygons(*_current(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+OSM_LATEST_NODES_SQL = """SELECT id, max(version) AS version, arg_max(lon, version) AS lon, arg_max(lat, version) AS lat,
+  arg_max(tags, version) AS tags FROM osm_nodes GROUP BY id"""
+OSM_LATEST_WAYS_SQL = """SELECT id, max(version) AS version, arg_max(refs, version) AS refs, arg_max(tags, version) AS tags
+  FROM osm_ways GROUP BY id"""
+OSM_LATEST_RELATIONS_SQL = """SELECT id, max(version) AS version, arg_max(members, version) AS members,
+  arg_max(tags, version) AS tags FROM osm_relations GROUP BY id"""
+OSM_HIGHWAY_COUNTS_SQL = f"""WITH w AS ({OSM_LATEST_WAYS_SQL}),
+h AS (SELECT map_extract_value(tags, 'highway') AS highway, len(refs) AS n FROM w)
+SELECT highway, count(*) AS ways, CAST(sum(n) AS BIGINT) AS node_refs,
+  highway IN (SELECT tag_value FROM road_classes WHERE tag_key = 'highway') AS configured
+FROM h WHERE highway IS NOT NULL GROUP BY highway"""
+OSM_MISSING_REFS_SQL = f"""WITH n AS ({OSM_LATEST_NODES_SQL}), w AS ({OSM_LATEST_WAYS_SQL}), r AS ({OSM_LATEST_RELATIONS_SQL}),
+wr AS (SELECT id AS element_id, unnest(refs) AS ref FROM w),
+rm AS (SELECT id AS element_id, unnest(members) AS m FROM r)
+SELECT 'way' AS element_type, element_id, 'node' AS ref_type, ref, count(*) AS occurrences FROM wr
+  WHERE ref NOT IN (SELECT id FROM n) GROUP BY element_id, ref
+UNION ALL
+SELECT 'relation', element_id, m.type, m.ref, count(*) FROM rm
+  WHERE (m.type = 'node' AND m.ref NOT IN (SELECT id FROM n)) OR (m.type = 'way' AND m.ref NOT IN (SELECT id FROM w))
+     OR (m.type = 'relation' AND m.ref NOT IN (SELECT id FROM r))
+  GROUP BY element_id, m.type, m.ref"""

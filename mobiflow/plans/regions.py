@@ -126,3 +126,42 @@ def export_municipalities(spark: SparkSession, data_dir: str, directory: str | N
     directory = directory or work_dir(spark, "municipality-export")
     path, _ = write_municipalities(_munis(spark, data_dir), directory)
     return read_municipality_file(spark, path)
+
+
+def polygon_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.polygon_validity(load(spark, data_dir, "map_polygons"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RING_AREA = ("abs(list_sum([(r[k].x - r[1].x) * (r[k + 1].y - r[1].y) - (r[k + 1].x - r[1].x) * (r[k].y - r[1].y)"
+              " FOR k IN range(1, len(r))])) / 2")
+_AREA = (f"list_sum([list_reduce([{_RING_AREA} FOR r IN part[1:1]], lambda a, b: a + b)"
+         f" - coalesce(list_sum([{_RING_AREA} FOR r IN part[2:]]), 0) FOR part IN way])")
+DISTRICT_POLYGON_MATCHES_SQL = f"""WITH p AS (SELECT name, {_AREA} AS area FROM map_polygons
+  WHERE name IN (SELECT municipality_name FROM district_stats))
+SELECT s.municipality_id, s.municipality_name, count(p.name) AS matches, max(p.area) AS chosen_area
+FROM district_stats s LEFT JOIN p ON p.name = s.municipality_name GROUP BY s.municipality_id, s.municipality_name"""
+LOAD_DISTRICT_STATS_SQL = """SELECT s.*, coalesce(municipality_id IS NOT NULL AND municipality_name IS NOT NULL
+  AND count(*) OVER (PARTITION BY municipality_id) = 1 AND count(*) OVER (PARTITION BY municipality_name) = 1
+  AND population >= 0 AND pop_density_km2 >= 0 AND no_enterp >= 0
+  AND perc_pop BETWEEN 0 AND 1 AND perc_enterp BETWEEN 0 AND 1, false) AS valid FROM district_stats s"""
+DISTRICT_SHARE_TOTALS_SQL = """SELECT 'home' AS kind, count(*) AS districts, CAST(sum(population) AS BIGINT) AS total_weight,
+  sum(perc_pop) AS total_prob, max(abs(perc_pop - population / (SELECT sum(population) FROM district_stats)))
+  AS max_share_gap FROM district_stats
+UNION ALL SELECT 'work', count(*), CAST(sum(no_enterp) AS BIGINT), sum(perc_enterp),
+  max(abs(perc_enterp - no_enterp / (SELECT sum(no_enterp) FROM district_stats))) FROM district_stats"""
+REGION_DRAW_INTERVALS_SQL = """WITH m AS (SELECT s.*, EXISTS (SELECT 1 FROM map_polygons p WHERE p.name = s.municipality_name)
+  AS has_geo FROM district_stats s),
+r AS (SELECT 'home' AS kind, municipality_id AS region_id, has_geo, sum(coalesce(perc_pop, 0)) OVER
+        (ORDER BY municipality_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upper FROM m
+      UNION ALL SELECT 'work', municipality_id, has_geo, sum(coalesce(perc_enterp, 0)) OVER
+        (ORDER BY municipality_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) FROM m),
+l AS (SELECT *, coalesce(lag(upper) OVER (PARTITION BY kind ORDER BY region_id), 0.0) AS lower FROM r)
+SELECT kind, region_id, lower, upper, coalesce(upper > lower AND has_geo, false) AS drawable FROM l"""
+POLYGON_VALIDITY_SQL = """WITH c AS (SELECT osm_id, name, way,
+  CAST(coalesce(len(way), 0) AS INTEGER) AS parts, CAST(coalesce(len(flatten(way)), 0) AS INTEGER) AS rings,
+  CAST(coalesce(len(list_filter(flatten(way), lambda r: len(r) < 4 OR list_bool_or([p IS NULL FOR p IN r])
+    OR coalesce(r[1] <> r[-1], true))), 0) AS INTEGER) AS bad_rings,
+  coalesce(list_bool_or([len(part) = 0 FOR part IN way]), false) AS empty_part FROM map_polygons)
+SELECT osm_id, name, parts, rings, bad_rings FROM c WHERE way IS NULL OR parts = 0 OR empty_part OR bad_rings > 0"""

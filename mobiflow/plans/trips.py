@@ -212,3 +212,77 @@ def summarise_files(spark: SparkSession, written: list[tuple[dt.date, str]]) ->
     return (names.join(counts, "file_name", "left")
             .select("day", "file_name", F.coalesce("features", F.lit(0)).cast("long").alias("features"),
                     F.coalesce("trips", F.lit(0)).cast("long").alias("trips")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, session zone UTC)
+# Each statement restates one job over the raw tables, registered as views under their names, with
+# the default parameters (day 2025-09-03, zone UTC, gap 60 s, cell 500 m). Tests compare the jobs with them.
+
+_BOUNDS = """SELECT trip_id, min(i.t) AS trip_start, max(i.t) AS trip_end
+  FROM (SELECT trip_id, unnest(trip) AS i FROM trips) GROUP BY trip_id HAVING min(i.t) IS NOT NULL"""
+_WITHIN = f"""SELECT trip_id, trip_start, trip_end FROM ({_BOUNDS})
+  WHERE trip_start >= TIMESTAMPTZ '2025-09-03 00:00:00+00' AND trip_end <= TIMESTAMPTZ '2025-09-03 23:59:59+00'"""
+_DEDUPED = "SELECT DISTINCT trip_id, vehicle_id, day, seq_no, trip FROM trips"
+_ROUNDED_TS = """CAST(CASE WHEN epoch_us(i.t) >= 0 THEN (epoch_us(i.t) + 500000) // 1000000
+  ELSE -((-epoch_us(i.t) + 500000) // 1000000) END AS BIGINT)"""
+_POINTS = f"""SELECT trip_id, vehicle_id, i.t AS t, degrees(i.x / 6378137.0) AS lon,
+  degrees(atan((exp(i.y / 6378137.0) - exp(-i.y / 6378137.0)) / 2)) AS lat, {_ROUNDED_TS} AS ts
+  FROM (SELECT trip_id, vehicle_id, unnest(trip) AS i FROM trips WHERE trip_id IN (SELECT trip_id FROM ({_WITHIN})))"""
+_METRICS = f"""SELECT trip_id, vehicle_id, day, CAST(len(trip) AS INTEGER) AS instants,
+  coalesce(list_sum([sqrt((trip[k + 1].x - trip[k].x) * (trip[k + 1].x - trip[k].x)
+                          + (trip[k + 1].y - trip[k].y) * (trip[k + 1].y - trip[k].y)) FOR k IN range(1, len(trip))]), 0.0)
+    AS length_m,
+  (epoch_us(trip[-1].t) - epoch_us(trip[1].t)) / 1e6 AS duration_s,
+  list_min([i.t FOR i IN trip]) AS first_t, list_max([i.t FOR i IN trip]) AS last_t
+  FROM ({_DEDUPED}) WHERE trip IS NOT NULL AND len(trip) > 0"""
+_DAY_STATUS = f"""SELECT trip_id, CAST(trip_start AS DATE) AS start_day, trip_start, trip_end,
+  trip_end <= CAST(CAST(trip_start AS DATE) AS TIMESTAMPTZ) + INTERVAL '23 hours 59 minutes 59 seconds' AS within
+  FROM ({_BOUNDS})"""
+_VEHICLE_DAYS = f"""SELECT vehicle_id, day, count(*) AS trips, CAST(sum(instants) AS BIGINT) AS instants,
+  sum(length_m) AS distance_m, min(first_t) AS first_t, max(last_t) AS last_t FROM ({_METRICS}) GROUP BY vehicle_id, day"""
+_CELLS = f"""SELECT trip_id, vehicle_id, i.t AS t, CAST(floor(i.x / 500.0) AS BIGINT) AS cell_x,
+  CAST(floor(i.y / 500.0) AS BIGINT) AS cell_y FROM (SELECT trip_id, vehicle_id, unnest(trip) AS i FROM ({_DEDUPED}))"""
+
+TRIP_BOUNDS_SQL = _BOUNDS
+TRIPS_WITHIN_DAY_SQL = _WITHIN
+TRIP_INSTANTS_SQL = """SELECT trip_id, vehicle_id, CAST(k AS INTEGER) AS idx, trip[k + 1].t AS t, trip[k + 1].x AS x,
+  trip[k + 1].y AS y FROM (SELECT trip_id, vehicle_id, trip, unnest(range(len(trip))) AS k FROM trips
+  WHERE trip IS NOT NULL)"""
+TRIP_POINTS_SQL = _POINTS
+TRIP_SUMMARY_SQL = f"""SELECT trip_id, vehicle_id, min(ts) AS t0, max(ts) AS t1, count(*) AS points
+  FROM ({_POINTS}) GROUP BY trip_id, vehicle_id"""
+DAILY_TRIP_COUNTS_SQL = f"""SELECT start_day AS day, count(*) AS trips_started,
+  count(*) FILTER (WHERE within) AS trips_within, count(*) FILTER (WHERE NOT within) AS trips_spanning
+  FROM ({_DAY_STATUS}) GROUP BY start_day"""
+TRIPS_CROSSING_MIDNIGHT_SQL = f"""SELECT trip_id, start_day, trip_start, trip_end FROM ({_DAY_STATUS}) WHERE NOT within"""
+DEDUPE_TRIPS_SQL = _DEDUPED
+TRIP_LENGTHS_SQL = f"""SELECT trip_id, vehicle_id, instants, length_m, duration_s,
+  CASE WHEN duration_s <> 0 THEN length_m / duration_s END AS mean_speed_ms FROM ({_METRICS})"""
+TRIP_GAPS_SQL = f"""SELECT trip_id, vehicle_id, list_max(g) AS max_gap_s,
+  CAST(len(list_filter(g, lambda d: d > 60)) AS INTEGER) AS gaps
+  FROM (SELECT trip_id, vehicle_id,
+          [(epoch_us(trip[k + 1].t) - epoch_us(trip[k].t)) / 1e6 FOR k IN range(1, len(trip))] AS g
+        FROM ({_DEDUPED}) WHERE len(trip) >= 2) WHERE list_max(g) > 60"""
+VEHICLE_DAY_SUMMARY_SQL = _VEHICLE_DAYS
+TOP_VEHICLES_BY_DISTANCE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY distance_m DESC, vehicle_id) AS INTEGER) AS rank,
+  vehicle_id, distance_m, trips FROM (SELECT vehicle_id, sum(distance_m) AS distance_m,
+  CAST(sum(trips) AS BIGINT) AS trips FROM ({_VEHICLE_DAYS}) GROUP BY vehicle_id)
+  QUALIFY row_number() OVER (ORDER BY distance_m DESC, vehicle_id) <= 10"""
+TRIP_HEATMAP_SQL = f"""SELECT cell_x, cell_y, date_trunc('hour', t) AS hour, count(*) AS positions,
+  count(DISTINCT vehicle_id) AS vehicles, count(DISTINCT trip_id) AS trips FROM ({_CELLS}) GROUP BY ALL"""
+BUSIEST_CELLS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY positions DESC, cell_x, cell_y) AS INTEGER) AS rank,
+  cell_x, cell_y, positions, vehicles FROM (SELECT cell_x, cell_y, count(*) AS positions,
+  count(DISTINCT vehicle_id) AS vehicles FROM ({_CELLS}) GROUP BY cell_x, cell_y)
+  QUALIFY row_number() OVER (ORDER BY positions DESC, cell_x, cell_y) <= 20"""
+VALIDATE_TRIPS_SQL = """WITH c AS (SELECT trip_id, vehicle_id, day, seq_no, trip, count(*) AS copies FROM trips GROUP BY ALL),
+shared AS (SELECT trip_id FROM (SELECT DISTINCT trip_id, vehicle_id FROM trips) GROUP BY trip_id HAVING count(*) > 1),
+f AS (SELECT *, CASE WHEN trip IS NULL OR len(trip) = 0 THEN 'null_trip'
+                     WHEN list_bool_or([trip[k] IS NULL OR trip[k].t IS NULL FOR k IN range(1, len(trip) + 1)])
+                       OR coalesce(list_bool_or([coalesce(trip[k + 1].t <= trip[k].t, true) FOR k IN range(1, len(trip))]), false)
+                     THEN 'unordered' END AS base,
+             trip_id IN (SELECT trip_id FROM shared) AS is_shared FROM c)
+SELECT trip_id, vehicle_id, day, seq_no, base AS reason FROM (SELECT *, unnest(range(copies)) FROM f) WHERE base IS NOT NULL
+UNION ALL
+SELECT trip_id, vehicle_id, day, seq_no, 'repeated_row' FROM (SELECT *, unnest(range(copies - 1)) FROM f) WHERE base IS NULL
+UNION ALL
+SELECT trip_id, vehicle_id, day, seq_no, 'shared_trip_id' FROM f WHERE base IS NULL AND is_shared"""
