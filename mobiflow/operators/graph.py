@@ -101,7 +101,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         sig = _signature(e)
         while True:
             rounds.tick()
-            nxt = rounds.every(_small_star(_large_star(e)).persist())
+            nxt = rounds.cut(_small_star(_large_star(e)))
             nsig = _signature(nxt)
             if nsig == sig and nxt.exceptAll(e).isEmpty():
                 e = nxt
@@ -165,10 +165,10 @@ def _scc_by_colouring(nodes: DataFrame, e: DataFrame, rounds: Rounds) -> DataFra
             if n == 0:
                 break
             found = trimmed.select("node", F.col("node").alias("found"))
-            state = rounds.every(state.join(found, "node", "left")
+            state = rounds.cut(state.join(found, "node", "left")
                                  .select("node", F.coalesce("component", "found").alias("component")))
-            active = active.join(trimmed, "node", "left_anti")
-            ea = rounds.every(_restrict(ea, active))
+            active = rounds.cut(active.join(trimmed, "node", "left_anti"))
+            ea = rounds.cut(_restrict(ea, active))
         active, n = rounds.keep_count(state.filter(F.col("component").isNull()).select("node"))
         if n == 0:
             return state
@@ -184,7 +184,7 @@ def _scc_by_colouring(nodes: DataFrame, e: DataFrame, rounds: Rounds) -> DataFra
                                             .select("node", F.col("offer").alias("colour")))
             if n == 0:
                 break
-            colour = rounds.every(colour.join(improved.withColumnRenamed("colour", "better"), "node", "left")
+            colour = rounds.cut(colour.join(improved.withColumnRenamed("colour", "better"), "node", "left")
                                   .select("node", F.coalesce("better", "colour").alias("colour")))
             frontier = improved
         colour = rounds.keep(colour, checkpoint=True)
@@ -199,7 +199,7 @@ def _scc_by_colouring(nodes: DataFrame, e: DataFrame, rounds: Rounds) -> DataFra
                                          .join(reached, "node", "left_anti").distinct())
             if n == 0:
                 break
-            reached = rounds.every(reached.unionByName(fresh))
+            reached = rounds.cut(reached.unionByName(fresh))
             frontier = fresh
         found = reached.select("node", F.col("colour").alias("found"))
         state = rounds.keep(state.join(found, "node", "left")
@@ -277,7 +277,7 @@ def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False, max_rou
                 .distinct().join(reached, "node", "left_anti"))
             if n == 0:
                 break
-            reached = rounds.every(reached.unionByName(nxt))
+            reached = rounds.cut(reached.unionByName(nxt))
             frontier = nxt
         out = rep.join(reached.withColumnRenamed("node", "rep"), "rep").select("node")
         return rounds.keep(out, checkpoint=True)
@@ -313,7 +313,7 @@ def shortest_paths(arcs: DataFrame, source: int, max_rounds: int = 100_000, chec
                                             .select("node", "cost", "hops"))
             if n == 0:
                 break
-            best = rounds.every(best.join(improved, "node", "left_anti").unionByName(improved))
+            best = rounds.cut(best.join(improved, "node", "left_anti").unionByName(improved))
             frontier = improved
         return rounds.keep(best, checkpoint=True)
     finally:

@@ -1,9 +1,11 @@
 """Materialising the state of iterative graph jobs.
 
-Every round's state is persisted and counted; every few rounds it is written
-as a reliable checkpoint to the shared work folder instead, which cuts the
-lineage (so plans stay small) and lets a lost executor's blocks be re-read
-rather than recomputed from the first round.
+Loop state that the next round reads again is cut with a reliable checkpoint
+in the shared work folder every round. A lazily chained state would refer to
+its predecessors several times per round, so its plan would grow
+exponentially; a checkpoint also lets a lost executor's data be re-read
+instead of recomputed from the first round. Per-round change sets are only
+persisted and counted, which is the one action a round needs.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ class Rounds:
         if checkpoint is None:
             checkpoint = self.count % self.checkpoint_every == 0
         if checkpoint:
-            return df.checkpoint(eager=True)
+            return self.cut(df)
         stored = df.persist(StorageLevel.MEMORY_AND_DISK)
         stored.count()
         self._held.append(stored)
@@ -52,11 +54,15 @@ class Rounds:
         self._held.append(stored)
         return stored, n
 
-    def every(self, df: DataFrame) -> DataFrame:
-        """Checkpoint ``df`` on every ``checkpoint_every``-th round, else leave it lazy."""
-        if self.count % self.checkpoint_every == 0:
-            return df.checkpoint(eager=True)
-        return df
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a reliable checkpoint and return the frame read from it (lineage cut).
+
+        The frame is persisted first, so the checkpoint write does not compute it a second time.
+        """
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = stored.checkpoint(eager=True)
+        stored.unpersist()
+        return out
 
     def release(self) -> None:
         for df in self._held:
