@@ -313,7 +313,7 @@ def shortest_paths(arcs: DataFrame, source: int, max_rounds: int = 100_000, chec
                                             .select("node", "cost", "hops"))
             if n == 0:
                 break
-            best = rounds.cut(best.join(improved, "node", "left_anti").unionByName(improved))
+            best = rounds.keep(best.join(improved, "node", "left_anti").unionByName(improved))
             frontier = improved
         return rounds.keep(best, checkpoint=True)
     finally:

@@ -1,11 +1,11 @@
 """Materialising the state of iterative graph jobs.
 
 Loop state that the next round reads again is cut with a reliable checkpoint
-in the shared work folder every round. A lazily chained state would refer to
+in the shared work folder every few rounds. A lazily chained state would refer to
 its predecessors several times per round, so its plan would grow
 exponentially; a checkpoint also lets a lost executor's data be re-read
-instead of recomputed from the first round. Per-round change sets are only
-persisted and counted, which is the one action a round needs.
+instead of recomputed from the first round. Between checkpoints, state and
+per-round change sets are persisted and counted, one action per frame.
 """
 
 from __future__ import annotations
@@ -48,7 +48,16 @@ class Rounds:
         return stored
 
     def keep_count(self, df: DataFrame) -> tuple[DataFrame, int]:
-        """Persist ``df`` and count it in the same job."""
+        """Materialise ``df`` like :meth:`keep` and return it with its row count.
+
+        Change sets feed the next round's frontier, so they are cut on the
+        same schedule as the state: a frame that is only persisted still
+        carries the plans of all earlier rounds, and planning it would grow
+        with every round.
+        """
+        if self.count % self.checkpoint_every == 0:
+            stored = self.cut(df)
+            return stored, stored.count()
         stored = df.persist(StorageLevel.MEMORY_AND_DISK)
         n = stored.count()
         self._held.append(stored)

@@ -63,8 +63,10 @@ def osm_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return net.osm_id_collisions(_kept(spark, data_dir))
 
 
-def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    nodes = network_nodes(spark, data_dir)
+def road_segments(spark: SparkSession, data_dir: str, nodes: DataFrame | None = None) -> DataFrame:
+    """Kept road segments; ``nodes`` is the kept junction table when the caller already has it."""
+    if nodes is None:
+        nodes = network_nodes(spark, data_dir)
     return net.road_segments(net.road_segments_projected(_ways(spark, data_dir)), nodes)
 
 
@@ -111,7 +113,7 @@ def road_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def reachability_check(spark: SparkSession, data_dir: str, start_node: int = 1) -> DataFrame:
     """Whether every kept junction reaches, and is reached from, junction ``start_node``."""
     nodes = network_nodes(spark, data_dir)
-    segments = road_segments(spark, data_dir)
+    segments = road_segments(spark, data_dir, nodes)
     arcs = graph.arcs_of(segments, "segment_id", "source_node", "target_node", "segment_length", "time_secs_bwd")
     start = spark.createDataFrame([(start_node,)], "node long").join(
         nodes.select(F.col("node_id").alias("node")), "node", "left_semi")
@@ -126,14 +128,14 @@ def reachability_check(spark: SparkSession, data_dir: str, start_node: int = 1)
 
 def shortest_travel_times(spark: SparkSession, data_dir: str, source_node: int = 1) -> DataFrame:
     """Least driving time from one kept junction to every junction it reaches, with hop counts."""
-    segments = road_segments(spark, data_dir)
+    known = network_nodes(spark, data_dir)
+    segments = road_segments(spark, data_dir, known)
     fwd = segments.filter(F.col("time_secs_fwd") >= 0).select(
         F.col("source_node").alias("src"), F.col("target_node").alias("dst"), F.col("time_secs_fwd").alias("cost"))
     bwd = segments.filter(F.col("time_secs_bwd") >= 0).select(
         F.col("target_node").alias("src"), F.col("source_node").alias("dst"), F.col("time_secs_bwd").alias("cost"))
     best = graph.shortest_paths(fwd.unionByName(bwd), source_node)
-    known = network_nodes(spark, data_dir).select(F.col("node_id").alias("node"))
-    return (best.join(known, "node", "left_semi")
+    return (best.join(known.select(F.col("node_id").alias("node")), "node", "left_semi")
             .select(F.col("node").alias("node_id"), F.col("cost").alias("travel_s"), F.col("hops").cast("int")))
 
 
