@@ -8,7 +8,7 @@ labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mobiflow.operators.iteration import Rounds
@@ -76,10 +76,16 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _normalise(spokes.unionByName(centre), "a", "b")
 
 
-def _signature(e: DataFrame) -> tuple:
-    row = e.agg(F.count("*").alias("n"),
-                F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).collect()[0]
-    return row["n"], row["h"]
+def _cut_with_signature(rounds: Rounds, e: DataFrame) -> tuple[DataFrame, tuple]:
+    """Checkpoint ``e`` and return it with its signature (size and hash sum).
+
+    The signature is observed in the checkpoint job itself, so a round costs one action.
+    """
+    seen = Observation()
+    stored = rounds.cut(e.observe(seen, F.count(F.lit(1)).alias("n"),
+                                  F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")))
+    metrics = seen.get
+    return stored, (metrics["n"], metrics["h"])
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000,
@@ -90,20 +96,18 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     component) with component = smallest node id of the component. Rounds
     repeat until the edge set stops changing (it converges to one star per
     component, centred on the smallest id), which takes O(log^2 n) rounds.
-    Each round costs one action: the new edge set is cached while its
-    signature (size and hash sum) is computed; equal signatures are confirmed
-    with an exact set difference before stopping.
+    Each round costs one action: the new edge set is checkpointed while its
+    signature (size and hash sum) is observed; equal signatures are confirmed
+    with exact set differences before stopping.
     """
     spark = edges.sparkSession
     rounds = Rounds(spark, "connected components", max_rounds, checkpoint_every)
     try:
-        e = rounds.keep(_normalise(edges), checkpoint=True)
-        sig = _signature(e)
+        e, sig = _cut_with_signature(rounds, _normalise(edges))
         while True:
             rounds.tick()
-            nxt = rounds.cut(_small_star(_large_star(e)))
-            nsig = _signature(nxt)
-            if nsig == sig and nxt.exceptAll(e).isEmpty():
+            nxt, nsig = _cut_with_signature(rounds, _small_star(_large_star(e)))
+            if nsig == sig and nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
                 e = nxt
                 break
             e, sig = nxt, nsig
@@ -176,6 +180,7 @@ def _scc_by_colouring(nodes: DataFrame, e: DataFrame, rounds: Rounds) -> DataFra
         # forward colouring: colour = smallest id that reaches the vertex
         colour = active.select("node", F.col("node").alias("colour"))
         frontier = colour
+        pending: list[DataFrame] = []
         while True:
             rounds.tick()
             offers = (ea.join(frontier.withColumnRenamed("node", "src"), "src")
@@ -184,10 +189,17 @@ def _scc_by_colouring(nodes: DataFrame, e: DataFrame, rounds: Rounds) -> DataFra
                                             .select("node", F.col("offer").alias("colour")))
             if n == 0:
                 break
-            colour = rounds.cut(colour.join(improved.withColumnRenamed("colour", "better"), "node", "left")
-                                  .select("node", F.coalesce("better", "colour").alias("colour")))
+            colour = (colour.join(improved.withColumnRenamed("colour", "better"), "node", "left")
+                      .select("node", F.coalesce("better", "colour").alias("colour")))
+            if rounds.due():
+                colour = rounds.cut(colour)
+                rounds.drop(*pending)
+                pending = []
+            pending.append(improved)
             frontier = improved
-        colour = rounds.keep(colour, checkpoint=True)
+        colour = rounds.cut(colour)
+        rounds.drop(*pending)
+        pending = []
         # backward search from each root, staying inside its colour
         reached = colour.filter(F.col("node") == F.col("colour"))
         frontier = reached
@@ -199,11 +211,17 @@ def _scc_by_colouring(nodes: DataFrame, e: DataFrame, rounds: Rounds) -> DataFra
                                          .join(reached, "node", "left_anti").distinct())
             if n == 0:
                 break
-            reached = rounds.cut(reached.unionByName(fresh))
+            reached = reached.unionByName(fresh)
+            if rounds.due():
+                reached = rounds.cut(reached)
+                rounds.drop(*pending)
+                pending = []
+            pending.append(fresh)
             frontier = fresh
         found = reached.select("node", F.col("colour").alias("found"))
         state = rounds.keep(state.join(found, "node", "left")
                             .select("node", F.coalesce("component", "found").alias("component")), checkpoint=True)
+        rounds.drop(*pending, colour, active, ea)
 
 
 def strong_components(arcs: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100_000,
@@ -270,6 +288,7 @@ def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False, max_rou
                          .filter(F.col("src") != F.col("dst")).distinct(), checkpoint=True)
         reached = rounds.keep(start.select("node").join(rep, "node").select(F.col("rep").alias("node")).distinct())
         frontier = reached
+        pending: list[DataFrame] = []
         while True:
             rounds.tick()
             nxt, n = rounds.keep_count(
@@ -277,7 +296,12 @@ def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False, max_rou
                 .distinct().join(reached, "node", "left_anti"))
             if n == 0:
                 break
-            reached = rounds.cut(reached.unionByName(nxt))
+            reached = reached.unionByName(nxt)
+            if rounds.due():
+                reached = rounds.cut(reached)
+                rounds.drop(*pending)
+                pending = []
+            pending.append(nxt)
             frontier = nxt
         out = rep.join(reached.withColumnRenamed("node", "rep"), "rep").select("node")
         return rounds.keep(out, checkpoint=True)
@@ -290,15 +314,18 @@ def shortest_paths(arcs: DataFrame, source: int, max_rounds: int = 100_000, chec
     least-cost paths: (node, cost, hops).
 
     Frontier Bellman-Ford: each round relaxes only the arcs leaving vertices
-    whose (cost, hops) improved in the previous round.
+    whose (cost, hops) improved in the previous round. Each round costs one
+    action, the count of improved vertices; the best-so-far table is updated
+    lazily and checkpointed every few rounds.
     """
     spark = arcs.sparkSession
     rounds = Rounds(spark, "shortest paths", max_rounds, checkpoint_every)
     try:
         e = rounds.keep(arcs.select("src", "dst", "cost")
                         .groupBy("src", "dst").agg(F.min("cost").alias("cost")), checkpoint=True)
-        best = rounds.keep(spark.createDataFrame([(source, 0.0, 0)], "node long, cost double, hops int"))
+        best = rounds.cut(spark.createDataFrame([(source, 0.0, 0)], "node long, cost double, hops int"))
         frontier = best
+        pending: list[DataFrame] = []
         while True:
             rounds.tick()
             offers = (e.join(frontier.withColumnRenamed("node", "src").withColumnRenamed("cost", "base"), "src")
@@ -313,8 +340,13 @@ def shortest_paths(arcs: DataFrame, source: int, max_rounds: int = 100_000, chec
                                             .select("node", "cost", "hops"))
             if n == 0:
                 break
-            best = rounds.keep(best.join(improved, "node", "left_anti").unionByName(improved))
+            best = best.join(improved, "node", "left_anti").unionByName(improved)
+            if rounds.due():
+                best = rounds.cut(best)
+                rounds.drop(*pending)
+                pending = []
+            pending.append(improved)
             frontier = improved
-        return rounds.keep(best, checkpoint=True)
+        return rounds.cut(best)
     finally:
         rounds.release()

@@ -39,7 +39,7 @@ class Rounds:
     def keep(self, df: DataFrame, checkpoint: bool | None = None) -> DataFrame:
         """Materialise ``df`` (persist and count, or checkpoint) and return the stored frame."""
         if checkpoint is None:
-            checkpoint = self.count % self.checkpoint_every == 0
+            checkpoint = self.due()
         if checkpoint:
             return self.cut(df)
         stored = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -55,7 +55,7 @@ class Rounds:
         carries the plans of all earlier rounds, and planning it would grow
         with every round.
         """
-        if self.count % self.checkpoint_every == 0:
+        if self.due():
             stored = self.cut(df)
             return stored, stored.count()
         stored = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -63,15 +63,27 @@ class Rounds:
         self._held.append(stored)
         return stored, n
 
+    def due(self) -> bool:
+        """Whether this round's state is cut (checkpointed) rather than kept lazily."""
+        return self.count % self.checkpoint_every == 0
+
     def cut(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as a reliable checkpoint and return the frame read from it (lineage cut).
 
-        The frame is persisted first, so the checkpoint write does not compute it a second time.
+        An eager checkpoint computes and writes the frame in one job, so it is not persisted first.
         """
-        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = stored.checkpoint(eager=True)
-        stored.unpersist()
-        return out
+        return df.checkpoint(eager=True)
+
+    def drop(self, *frames: DataFrame) -> None:
+        """Unpersist frames that later state no longer reads.
+
+        Every persisted frame is matched against each new plan, so keeping the
+        frames of all earlier rounds would make each round slower than the last.
+        """
+        for df in frames:
+            if any(df is h for h in self._held):
+                df.unpersist()
+                self._held = [h for h in self._held if h is not df]
 
     def release(self) -> None:
         for df in self._held:
