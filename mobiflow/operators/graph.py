@@ -321,7 +321,8 @@ def shortest_paths(arcs: DataFrame, source: int, max_rounds: int = 100_000, chec
     spark = arcs.sparkSession
     rounds = Rounds(spark, "shortest paths", max_rounds, checkpoint_every)
     try:
-        e = rounds.keep(arcs.select("src", "dst", "cost")
+        # Arcs are hash-partitioned by their tail once; each round then moves only the frontier.
+        e = rounds.keep(arcs.select("src", "dst", "cost").repartition("src")
                         .groupBy("src", "dst").agg(F.min("cost").alias("cost")), checkpoint=True)
         best = rounds.cut(spark.createDataFrame([(source, 0.0, 0)], "node long, cost double, hops int"))
         frontier = best
