@@ -213,7 +213,7 @@ def _scc_by_colouring(nodes: DataFrame, e: DataFrame, rounds: Rounds) -> DataFra
                 break
             reached = reached.unionByName(fresh)
             if rounds.due():
-                reached = rounds.cut(reached)
+                reached = rounds.cut(reached.repartition("node"))
                 rounds.drop(*pending)
                 pending = []
             pending.append(fresh)
@@ -298,7 +298,7 @@ def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False, max_rou
                 break
             reached = reached.unionByName(nxt)
             if rounds.due():
-                reached = rounds.cut(reached)
+                reached = rounds.cut(reached.repartition("node"))
                 rounds.drop(*pending)
                 pending = []
             pending.append(nxt)
@@ -343,11 +343,12 @@ def shortest_paths(arcs: DataFrame, source: int, max_rounds: int = 100_000, chec
                 break
             best = best.join(improved, "node", "left_anti").unionByName(improved)
             if rounds.due():
-                best = rounds.cut(best)
+                # a union appends partitions each round; re-hash on the key when the state is cut
+                best = rounds.cut(best.repartition("node"))
                 rounds.drop(*pending)
                 pending = []
             pending.append(improved)
             frontier = improved
-        return rounds.cut(best)
+        return rounds.cut(best.repartition("node"))
     finally:
         rounds.release()
