@@ -44,16 +44,17 @@ FOLDED_CODES = BYTE_CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 class Texts:
     """The texts of one Arrow column: their bytes, and each text's words by start and end.
 
-    ``first[i]:first[i + 1]`` are the words of text i. Nulls are empty texts.
+    ``first[i]:first[i + 1]`` are the words of text i. Nulls are empty texts. ``dividing`` says
+    which bytes stand between words.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, dividing: np.ndarray = SPACE):
         column = column.cast(pa.large_string()).fill_null("")
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
         data = column.buffers()[2]
         self.data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
-        inside = ~SPACE[self.data]
+        inside = ~dividing[self.data]
         before, after = np.zeros_like(inside), np.zeros_like(inside)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         filled = np.flatnonzero(np.diff(self.offsets))
@@ -66,8 +67,9 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def word_hashes(self, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-        """One 64-bit hash for each word of the batch."""
+    def word_hashes(self, codes: np.ndarray = BYTE_CODES, most: int | None = None) -> np.ndarray:
+        """One 64-bit hash for each word of the batch, or for its first ``most`` bytes."""
+        ends = self.ends if most is None else np.minimum(self.ends, self.starts + most)
         out = np.empty(len(self.starts), np.uint64)
         at = 0
         while at < len(out):
@@ -78,7 +80,7 @@ class Texts:
                 _powers(BASE, size + 1), _powers(pow(BASE, -1, 1 << 64), size + 1))
             sums = np.zeros(size + 1, np.uint64)
             np.cumsum(codes[self.data[origin:origin + size]] * up[:size], out=sums[1:])
-            s, e = self.starts[at:stop] - origin, self.ends[at:stop] - origin
+            s, e = self.starts[at:stop] - origin, ends[at:stop] - origin
             out[at:stop] = mix((sums[e] - sums[s]) * down[s] ^ mix(e - s))
             at = stop
         return out
