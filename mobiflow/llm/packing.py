@@ -12,6 +12,7 @@ packed by islands, which are rows that Spark moves between tasks:
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -20,10 +21,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mobiflow.llm.bpe import byte_letters
 from mobiflow.llm.text_arrays import groups_of
 from mobiflow.session import checkpoint_root
 from mobiflow.sources.tables import read_table
@@ -31,16 +34,46 @@ from mobiflow.sources.tables import read_table
 #: Pieces of a block, on average.
 BLOCK = 8192
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 3, 3, 6, 4
-#: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Words, and strings between blanks, whose ids a worker remembers.
+REMEMBERED = 500_000
 _LETTERS = "a-zß-öø-ÿ"
 #: Texts with other characters, or with special tokens, are encoded whole by the library.
 UNUSUAL = re.compile(r"[^\t\n\r -~À-ÖØ-öø-ÿ]|<\|")
 WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
 
 
+#: Stands for the end of a word; no text that is taken apart here has it.
+END = "\x01"
+
+
+def word_encoder(described: dict) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A faster encoder of words with ``END`` for a vocabulary file's merges, and which ids end a word.
+
+    It joins what makes the lowest token, not the pair that comes first in the list of merges. That is the
+    same if tokens are numbered in the order of merges and each token's own text is encoded to it alone,
+    so others, which no text is encoded to, are left out.
+    """
+    vocabulary, suffix = described["model"]["vocab"], described["model"]["end_of_word_suffix"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in described["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("tokens aren't numbered in the order of their merges")
+    letters = {letter: bytes([b]) for letter, b in byte_letters().items()}
+    special = {t["content"] for t in described["added_tokens"]}
+    ranks, final = {}, np.zeros(max(vocabulary.values()) + 1, bool)
+    for last in (False, True):
+        bare = described | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
+        bare["model"] = described["model"] | {"end_of_word_suffix": suffix if last else None}
+        tokens = [t for t in vocabulary if t.endswith(suffix) == last and t not in special]
+        texts = [t.removesuffix(suffix) for t in tokens]
+        for token, text, found in zip(tokens, texts, Tokenizer.from_str(json.dumps(bare)).encode_batch(texts)):
+            if found.ids == [vocabulary[token]]:
+                ranks[b"".join(letters[c] for c in text) + END.encode() * last] = found.ids[0]
+                final[found.ids[0]] = last
+    return tiktoken.Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={}), final
+
+
 class WordIds:
-    """Token ids of texts as little-endian 32-bit bytes, from remembered ids of their words.
+    """Token ids of texts as little-endian 32-bit bytes, from remembered ids of what stands between blanks.
 
     For vocabularies that lower-case texts and encode each word on its own.
     """
@@ -49,24 +82,37 @@ class WordIds:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _bytes(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        with open(path, encoding="utf-8") as file:
+            self.merges, self.final = word_encoder(json.load(file))
+        self.words: dict[str, bytes] = {}
+        self.strings: dict[str, bytes] = {}
+
+    def learn(self, strings: set[str]) -> None:
+        """Remembers strings without blanks; all their new words are encoded as one text."""
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        if len(self.strings) > REMEMBERED:
+            self.strings.clear()
+        parts = {string: WORD.findall(string.lower()) for string in strings}
+        new = list({word for words in parts.values() for word in words if word not in self.words})
+        if new:
+            ids = np.array(self.merges.encode_ordinary(f"{END} ".join([*new, ""])), "<u4")
+            ends = (4 * np.flatnonzero(self.final[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.words.update(zip(new, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        self.strings.update((string, b"".join([self.words[w] for w in words])) for string, words in parts.items())
 
     def encode(self, text: str) -> bytes:
         if UNUSUAL.search(text):
-            return self._bytes(self.library.encode(text, add_special_tokens=False).ids)
-        words = WORD.findall(text.lower())
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(words))
-            found = self.library.encode_batch(new, add_special_tokens=False)
-            self.known.update((word, self._bytes(e.ids)) for word, e in zip(new, found))
-        return b"".join([self.known[w] for w in words])
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        strings = text.split()
+        found = list(map(self.strings.get, strings))
+        if None in found:
+            unknown = [i for i, ids in enumerate(found) if ids is None]
+            self.learn({strings[i] for i in unknown})
+            for i in unknown:
+                found[i] = self.strings[strings[i]]
+        return b"".join(found)
 
 
 @cache
