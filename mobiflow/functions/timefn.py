@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -32,7 +33,8 @@ def seconds_between(a: Column, b: Column) -> Column:
 
 def local_wall_clock(t: Column, zone: str) -> Column:
     """The local date-time (timestamp_ntz) of instant ``t`` in ``zone``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), t.cast("timestamp_ntz"))
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(t), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_date(t: Column, zone: str) -> Column:
@@ -56,11 +58,20 @@ def hour_floor_utc(t: Column) -> Column:
     return F.timestamp_micros((F.floor(m / F.lit(float(MICROS_PER_HOUR))) * F.lit(MICROS_PER_HOUR)).cast("long"))
 
 
+def zone_info(zone: str) -> dt.tzinfo:
+    """A named zone, or an offset such as +07:00."""
+    offset = re.fullmatch(r"([+-])(\d\d):(\d\d)", zone)
+    if not offset:
+        return ZoneInfo(zone)
+    size = dt.timedelta(hours=int(offset[2]), minutes=int(offset[3]))
+    return dt.timezone(-size if offset[1] == "-" else size)
+
+
 def day_bounds(day: dt.date | str, zone: str = "UTC") -> tuple[dt.datetime, dt.datetime]:
     """00:00:00 and 23:59:59.000000 of ``day`` in ``zone``, as aware UTC datetimes."""
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
-    tz = ZoneInfo(zone)
+    tz = zone_info(zone)
     lo = dt.datetime(day.year, day.month, day.day, 0, 0, 0, tzinfo=tz)
     hi = dt.datetime(day.year, day.month, day.day, 23, 59, 59, tzinfo=tz)
     return lo.astimezone(dt.timezone.utc), hi.astimezone(dt.timezone.utc)

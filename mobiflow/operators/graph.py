@@ -88,8 +88,7 @@ def _cut_with_signature(rounds: Rounds, e: DataFrame) -> tuple[DataFrame, tuple]
     return stored, (metrics["n"], metrics["h"])
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Undirected components by alternating large-star and small-star rounds.
 
     ``edges`` has columns u, v; ``nodes`` has column node. Returns (node,
@@ -101,7 +100,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     with exact set differences before stopping.
     """
     spark = edges.sparkSession
-    rounds = Rounds(spark, "connected components", max_rounds, checkpoint_every)
+    rounds = Rounds(spark, "connected components", checkpoint_every)
     try:
         e, sig = _cut_with_signature(rounds, _normalise(edges))
         while True:
@@ -224,8 +223,7 @@ def _scc_by_colouring(nodes: DataFrame, e: DataFrame, rounds: Rounds) -> DataFra
         rounds.drop(*pending, colour, active, ea)
 
 
-def strong_components(arcs: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100_000,
-                      checkpoint_every: int = 3) -> DataFrame:
+def strong_components(arcs: DataFrame, nodes: DataFrame | None = None, checkpoint_every: int = 3) -> DataFrame:
     """(node, component) for every vertex; component is the smallest vertex id of its strong component.
 
     ``arcs`` has src and dst; ``nodes`` (column node) defaults to the arc ends.
@@ -238,7 +236,7 @@ def strong_components(arcs: DataFrame, nodes: DataFrame | None = None, max_round
     if nodes is None:
         nodes = arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     rep = _two_way_contraction(e, nodes)
-    rounds = Rounds(spark, "strong components", max_rounds, checkpoint_every)
+    rounds = Rounds(spark, "strong components", checkpoint_every)
     try:
         ce = (e.join(rep.withColumnRenamed("node", "src").withColumnRenamed("rep", "rs"), "src")
               .join(rep.withColumnRenamed("node", "dst").withColumnRenamed("rep", "rd"), "dst")
@@ -268,7 +266,7 @@ def component_size_histogram(labels: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ reachability and paths
 
-def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False, max_rounds: int = 100_000) -> DataFrame:
+def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False) -> DataFrame:
     """Vertices reachable from the ``start`` vertices (column node), themselves included.
 
     Two-way groups are contracted first, so the search runs over the one-way
@@ -280,7 +278,7 @@ def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False, max_rou
         e = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     nodes = e.select(F.explode(F.array("src", "dst")).alias("node")).unionByName(start.select("node")).distinct()
     rep = _two_way_contraction(e, nodes)
-    rounds = Rounds(spark, "reachability", max_rounds)
+    rounds = Rounds(spark, "reachability")
     try:
         ce = rounds.keep(e.join(rep.withColumnRenamed("node", "src").withColumnRenamed("rep", "rs"), "src")
                          .join(rep.withColumnRenamed("node", "dst").withColumnRenamed("rep", "rd"), "dst")
@@ -309,7 +307,7 @@ def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False, max_rou
         rounds.release()
 
 
-def shortest_paths(arcs: DataFrame, source: int, max_rounds: int = 100_000, checkpoint_every: int = 3) -> DataFrame:
+def shortest_paths(arcs: DataFrame, source: int, checkpoint_every: int = 3) -> DataFrame:
     """Least total cost from ``source`` to every reachable vertex, with the fewest arcs among
     least-cost paths: (node, cost, hops).
 
@@ -319,7 +317,7 @@ def shortest_paths(arcs: DataFrame, source: int, max_rounds: int = 100_000, chec
     lazily and checkpointed every few rounds.
     """
     spark = arcs.sparkSession
-    rounds = Rounds(spark, "shortest paths", max_rounds, checkpoint_every)
+    rounds = Rounds(spark, "shortest paths", checkpoint_every)
     try:
         e = rounds.keep(arcs.select("src", "dst", "cost")
                         .groupBy("src", "dst").agg(F.min("cost").alias("cost")), checkpoint=True)

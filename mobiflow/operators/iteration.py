@@ -16,24 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from mobiflow.session import checkpoint_root
 
 
-class RoundLimitExceeded(RuntimeError):
-    """An iterative job did not converge within its round limit; no partial result is returned."""
-
-
 class Rounds:
-    def __init__(self, spark: SparkSession, label: str, max_rounds: int = 100_000, checkpoint_every: int = 3):
+    def __init__(self, spark: SparkSession, label: str, checkpoint_every: int = 3):
         checkpoint_root(spark)
         self.label = label
-        self.max_rounds = max_rounds
         self.checkpoint_every = max(1, checkpoint_every)
         self.count = 0
         self._held: list[DataFrame] = []
 
     def tick(self) -> int:
         self.count += 1
-        if self.count > self.max_rounds:
-            self.release()
-            raise RoundLimitExceeded(f"{self.label}: no convergence after {self.max_rounds} rounds")
         return self.count
 
     def keep(self, df: DataFrame, checkpoint: bool | None = None) -> DataFrame:

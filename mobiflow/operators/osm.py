@@ -105,19 +105,17 @@ def road_topology(nodes: DataFrame, ways: DataFrame, classes: DataFrame) -> Data
     """Roads cut into pieces at junctions: (way_id, piece, tag_id, source_osm, target_osm, points, length_m).
 
     A junction is a road's first or last present ref, or a node used more than
-    once over all roads' refs. Refs without a node are dropped first.
+    once over all roads' refs. Refs without a node are dropped first, then roads of fewer than two refs.
     """
     roads = road_ways(ways, classes)
     pts = nodes.select(F.col("id").alias("node"), "lon", "lat")
     refs = (_positioned_refs(roads.withColumnRenamed("refs", "refs")).join(pts, "node")
             .join(roads.select(F.col("id").alias("way_id"), "tag_id"), "way_id"))
-    uses = refs.groupBy("node").agg(F.count("*").alias("uses"))
     w = Window.partitionBy("way_id").orderBy("pos")
-    whole = Window.partitionBy("way_id")
-    flagged = (refs.join(uses, "node")
-               .withColumn("k", F.row_number().over(w))
-               .withColumn("n", F.count("*").over(whole))
-               .filter(F.col("n") >= 2))
+    refs = (refs.withColumn("k", F.row_number().over(w)).withColumn("n", F.count("*").over(Window.partitionBy("way_id")))
+            .filter(F.col("n") >= 2))
+    uses = refs.groupBy("node").agg(F.count("*").alias("uses"))
+    flagged = refs.join(uses, "node")
     junction = (F.col("k") == 1) | (F.col("k") == F.col("n")) | (F.col("uses") > 1)
     cum = F.sum(junction.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tagged = flagged.withColumn("j", junction).withColumn("cum", cum)

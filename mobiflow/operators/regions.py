@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from mobiflow.functions import geo, timefn
 from mobiflow.operators import spatial, trips as trip_ops
+from mobiflow.operators.ranking import row_number_within
 
 STAT_COLUMNS = ["municipality_id", "municipality_name", "population", "perc_pop", "pop_density_km2", "no_enterp",
                 "perc_enterp"]
@@ -163,6 +164,23 @@ def district_node_density(munis: DataFrame, per_district: DataFrame) -> DataFram
                     F.when(F.col("area_km2") != 0, F.col("nodes") / F.col("area_km2")).alias("nodes_per_km2"))
 
 
+def chosen_nodes(draws: DataFrame, intervals: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
+    """(draw_id, region, node) that each row of ``draws`` (draw_id, u_region, u_node) selects; both may be null.
+
+    ``intervals`` has one row for each district, ``nodes`` the (region_id, node_id) pairs to choose from.
+    """
+    inside = lambda u: (u >= 0) & (u < 1)
+    regions = F.broadcast(intervals.where(F.col("kind") == kind).select("region_id", "lower", "upper"))
+    u = F.col("u_region")
+    placed = draws.join(regions, inside(u) & (u >= F.col("lower")) & (u < F.col("upper")), "left")
+    numbered = row_number_within(nodes.select("region_id", "node_id").distinct(), ["region_id"], ["node_id"], "number")
+    sizes = F.broadcast(numbered.groupBy("region_id").agg(F.max("number").alias("n")))
+    wanted = placed.join(sizes, "region_id", "left").withColumn(
+        "number", F.when(inside(F.col("u_node")), F.floor(F.col("u_node") * F.col("n")) + 1))
+    return wanted.join(numbered, ["region_id", "number"], "left").select(
+        "draw_id", F.col("region_id").alias("region"), F.col("node_id").alias("node"))
+
+
 def trip_origin_districts(deduped: DataFrame, regions: DataFrame) -> DataFrame:
     """Smallest home region containing the first and the last instant of each trip row.
 

@@ -237,8 +237,9 @@ def _cell_instants(deduped: DataFrame, cell_m: float) -> DataFrame:
 
 def trip_heatmap(deduped: DataFrame, cell_m: float = 500.0) -> DataFrame:
     cells = _cell_instants(deduped, cell_m).withColumn("hour", timefn.hour_floor_utc(F.col("t")))
-    return (cells.groupBy("cell_x", "cell_y", "hour")
-            .agg(F.count("*").alias("positions"), F.countDistinct("vehicle_id").alias("vehicles"),
+    per_trip = cells.groupBy("cell_x", "cell_y", "hour", "vehicle_id", "trip_id").agg(F.count("*").alias("positions"))
+    return (per_trip.groupBy("cell_x", "cell_y", "hour")
+            .agg(F.sum("positions").alias("positions"), F.countDistinct("vehicle_id").alias("vehicles"),
                  F.countDistinct("trip_id").alias("trips")))
 
 
@@ -250,10 +251,10 @@ def busiest_cells(deduped: DataFrame, cell_m: float = 500.0, limit: int = 20) ->
     return top.select("rank", "cell_x", "cell_y", "positions", "vehicles")
 
 
-def approx_distinct_vehicles_per_day(trips: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows and an HyperLogLog++ estimate of distinct vehicles per day column value."""
+def approx_distinct_vehicles_per_day(trips: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Rows and a sketch's estimate of distinct vehicles per day column value; small counts are exact."""
     return (with_trip(trips).groupBy("day")
-            .agg(F.count("*").alias("rows"), F.approx_count_distinct("vehicle_id", rsd).alias("vehicles")))
+            .agg(F.count("*").alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_id", lg_k)).alias("vehicles")))
 
 
 def approx_trip_duration_quantiles(deduped: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -292,6 +293,21 @@ def validate_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quarantined, clean
 
 
+def vehicle_trip_chains(deduped: DataFrame) -> DataFrame:
+    """Each vehicle's trips in time order, with the gap and the distance to the next one's start."""
+    first, last = F.element_at("trip", 1), F.element_at("trip", -1)
+    trips = with_trip(deduped).select("vehicle_id", "trip_id", "day", first["t"].alias("start_t"), last["t"].alias("end_t"),
+                                      first.alias("first"), last.alias("last"))
+    # Numbering spreads a vehicle of very many trips over several tasks; ties must be numbered once.
+    placed = row_number_within(trips, ["vehicle_id"], ["start_t", "trip_id", "end_t"], "place").checkpoint()
+    following = placed.select("vehicle_id", (F.col("place") - 1).alias("place"), F.struct("trip_id", "start_t", "first").alias("next"))
+    linked = placed.join(following, ["vehicle_id", "place"], "left")
+    return linked.select(
+        "vehicle_id", "place", "trip_id", "day", "start_t", "end_t", F.col("next.trip_id").alias("next_trip_id"),
+        timefn.seconds_between(F.col("end_t"), F.col("next.start_t")).alias("gap_s"),
+        F.hypot(F.col("next.first.x") - F.col("last.x"), F.col("next.first.y") - F.col("last.y")).alias("distance_m"))
+
+
 LOCAL_DAY_ZONE = "+07:00"
 
 

@@ -66,6 +66,17 @@ def work_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.region_nodes(network_jobs.network_nodes(spark, data_dir), work_regions(spark, data_dir), False)
 
 
+def home_work_node_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home and work junction of each simulated person, from their uniform draws."""
+    draws, intervals = load(spark, data_dir, "uniform_draws"), region_draw_intervals(spark, data_dir)
+    pick = lambda kind: draws.select("draw_id", F.col(f"u_{kind}_region").alias("u_region"), F.col(f"u_{kind}_node").alias("u_node"))
+    # Homes and workplaces lie in the same districts, so junctions are matched with areas once.
+    nodes = home_nodes(spark, data_dir).select("region_id", "node_id").checkpoint()
+    home, work = (reg.chosen_nodes(pick(kind), intervals, nodes, kind).withColumnsRenamed(
+        {"region": f"{kind}_region", "node": f"{kind}_node"}) for kind in ("home", "work"))
+    return home.join(work, "draw_id")
+
+
 def nodes_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.nodes_per_district(_munis(spark, data_dir), home_nodes(spark, data_dir))
 

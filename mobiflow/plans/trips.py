@@ -92,6 +92,10 @@ def busiest_cells(spark: SparkSession, data_dir: str, cell_m: float = 500.0) ->
     return ops.busiest_cells(_deduped(spark, data_dir), cell_m)
 
 
+def vehicle_trip_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.vehicle_trip_chains(_deduped(spark, data_dir))
+
+
 def vehicle_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vehicle_day_summary(_deduped(spark, data_dir))
 
