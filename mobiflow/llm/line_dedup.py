@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mobiflow.session import checkpoint_root
+from mobiflow.session import scratch_path
 from mobiflow.sources.tables import read_table
 
 LEAST = 0.8
 #: Words are counted in so many buckets. Only their order depends on it, not the result.
-BUCKETS = 16_384
+BUCKETS = 1 << 17
 #: A group is split into parts of so many consecutive doc_ids, so that one task never gets all of it.
 SPAN = 1 << 20
 #: A line: its document, its place there, a hash of its text, and its words as ascending hashes.
@@ -51,7 +51,8 @@ def mark_copies(lines: DataFrame, first: int) -> DataFrame:
     same = Window.partitionBy("group", "span", "mark").orderBy("doc", "at")
     ordered = Window.partitionBy("group", "span").orderBy("doc", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     head = F.first(F.struct("doc", "at", "words")).over(ordered)
-    compared = rows.withColumn("copy", F.row_number().over(same) > 1).withColumn("head", head)
+    # In this order, the rows of a group are shuffled once.
+    compared = rows.withColumn("head", head).withColumn("copy", F.row_number().over(same) > 1)
     later = (F.col("head.doc") < F.col("doc")) | (F.col("head.at") < F.col("at"))
     return compared.select(*LINE, (F.col("copy") | (later & alike(F.col("head.words"), F.col("words")))).alias("gone"))
 
@@ -68,8 +69,9 @@ def rare_words(lines: DataFrame) -> DataFrame:
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)))))
     size = F.size("words")
-    return lines.select("doc", "at", size.alias("size"), bits.alias("bits"), F.posexplode(
-        F.slice(by_rarity, F.lit(1), size - F.ceil(size * F.lit(LEAST) - 1e-9).cast("int") + 1)).alias("place", "word"))
+    rarest = F.slice(by_rarity, F.lit(1), size - F.ceil(size * F.lit(LEAST) - 1e-9).cast("int") + 1)
+    described = lines.select("doc", "at", size.alias("size"), bits.alias("bits"), rarest.alias("rarest"))
+    return described.select("doc", "at", "size", "bits", F.posexplode("rarest").alias("place", "word"))
 
 
 def matching_pairs(lines: DataFrame) -> DataFrame:
@@ -82,7 +84,8 @@ def matching_pairs(lines: DataFrame) -> DataFrame:
     pairs = a.join(b, (c("a.word") == c("b.word"))
                    & ((c("b.doc") < c("a.doc")) | ((c("b.doc") == c("a.doc")) & (c("b.at") < c("a.at"))))
                    & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * LEAST - 1e-9)
-                   & (F.least(c("a.place"), c("b.place")) + F.least(c("a.size") - c("a.place"), c("b.size") - c("b.place")) >= least)
+                   # Of the words that two lines share, the rarest has no shared one before it.
+                   & (F.least(c("a.size") - c("a.place"), c("b.size") - c("b.place")) >= least)
                    & (F.bit_count(c("a.bits").bitwiseXOR(c("b.bits"))) <= total - 2 * least))
     found = pairs.select(c("a.doc").alias("doc"), c("a.at").alias("at"), c("b.doc").alias("doc2"), c("b.at").alias("at2")).distinct()
     first = lines.select("doc", "at", "words")
@@ -99,11 +102,13 @@ def lasting_lines(documents: DataFrame) -> DataFrame:
     out. Where rows repeat a doc_id, lines at the same place aren't compared, and a place stays if any
     row's line there does.
     """
-    checkpoint_root(documents.sparkSession)
     left = lines_of(documents)
     for first in (1, -2):
         left = mark_copies(left, first).where("not gone").drop("gone")
-    left = left.checkpoint()
+    # A written table, unlike a checkpoint, lets Spark shuffle it once for both sides of a join.
+    path = scratch_path(documents.sparkSession, "lines")
+    left.write.parquet(path)
+    left = documents.sparkSession.read.parquet(path)
     gone = matching_pairs(left).withColumn("gone", F.lit(True))
     stay = left.select("doc", "at").join(gone, ["doc", "at"], "left").where("gone is null")
     return stay.groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("lines"))
