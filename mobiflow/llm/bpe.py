@@ -133,7 +133,7 @@ class TrieEncoder:
         """Remembers the ids, as text, and the decoded bytes of words."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = words - self.known.keys()
+        new = [w for w in words if w not in self.known]  # set difference would walk through all known words
         found = self.encode_words({w.encode() for w in new if w not in self.special})
         for word in new:
             ids = [self.special[word]] if word in self.special else found[word.encode()]
