@@ -64,7 +64,11 @@ class TrieEncoder:
         tokens = [t for t in vocabulary if t not in self.special]
         reached = plain.encode_batch(tokens, add_special_tokens=False)
         self.ids = {self.text_of[e.ids[0]]: e.ids[0] for e in reached if len(e.ids) == 1}
-        self.longest = max(map(len, self.ids))
+        # The longest token for each ending of three bytes; other endings have tokens of up to two.
+        self.longest: dict[bytes, int] = {}
+        for text in self.ids:
+            if len(text) > 2:
+                self.longest[text[-3:]] = max(len(text), self.longest.get(text[-3:], 0))
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.apart = lru_cache(300_000)(self._apart)
         self.known: dict[str, tuple[str, bytes]] = {}
@@ -93,7 +97,7 @@ class TrieEncoder:
         """The ids of each word. Sorted words visit their trie depth first; ``path`` is the way from its root."""
         out: dict[bytes, list[int]] = {}
         path: list[tuple[int, int]] = [(-1, 0)]  # by length of the prefix: its last token and that token's length
-        before = b""
+        before, token_of, longest, apart = b"", self.ids.get, self.longest.get, self.apart
         for word in sorted(words):
             depth = 0
             for x, y in zip(before, word):
@@ -102,9 +106,9 @@ class TrieEncoder:
                 depth += 1
             del path[depth + 1:]
             for end in range(depth + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = self.ids.get(word[start:end])
-                    if token is not None and (start == 0 or self.apart(path[start][0], token)):
+                for start in range(max(0, end - longest(word[end - 3:end], 2)) if end > 3 else 0, end):
+                    token = token_of(word[start:end])
+                    if token is not None and (start == 0 or apart(path[start][0], token)):
                         path.append((token, end - start))
                         break
                 else:
@@ -139,10 +143,10 @@ class TrieEncoder:
             ids = [self.special[word]] if word in self.special else found[word.encode()]
             self.known[word] = ",".join(map(str, ids)), self.decode(ids)
 
-    def digest(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, SHA-256 of the ids and SHA-256 of the decoded text."""
+    def digest(self, words: list[str]) -> tuple[int, str, str]:
+        """For a text's words: number of ids, SHA-256 of the ids and SHA-256 of the decoded text."""
         count, ids, decoded = 0, hashlib.sha256(), hashlib.sha256()
-        for at in range(0, len(words := self.words(text)), AT_ONCE // 4):
+        for at in range(0, len(words), AT_ONCE // 4):
             some = words[at:at + AT_ONCE // 4]
             self.learn(set(some))
             known = [self.known[w] for w in some]
@@ -150,7 +154,7 @@ class TrieEncoder:
             ids.update((("," if at else "") + listed).encode())
             count += listed.count(",") + 1
             decoded.update(b"".join([x[1] for x in known]))
-        return count, ids.hexdigest(), hashlib.sha256().hexdigest() if not words else decoded.hexdigest()
+        return count, ids.hexdigest(), decoded.hexdigest()
 
 
 @cache
@@ -198,12 +202,13 @@ def _digests(path: str):
             while at < len(texts):  # the new words of many texts make one trie
                 some, size = [], 0
                 while at < len(texts) and size < AT_ONCE:
-                    some.append(texts[at].as_py() or "")
-                    size += len(some[-1])
+                    text = texts[at].as_py() or ""
+                    some.append(bpe.words(text))
+                    size += len(text)
                     at += 1
                 if len(some) > 1:
-                    bpe.learn(set().union(*(bpe.words(text) for text in some)))
-                rows += [bpe.digest(text) for text in some]
+                    bpe.learn(set().union(*some))
+                rows += [bpe.digest(words) for words in some]
             counts, ids, decoded = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
