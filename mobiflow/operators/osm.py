@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import sys
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from mobiflow.functions import geo
+from mobiflow.operators.ranking import row_number_within
 from mobiflow.sources.schemas import AREA
 from pyspark import cloudpickle
 
@@ -101,8 +102,8 @@ def road_ways(ways: DataFrame, classes: DataFrame) -> DataFrame:
     return matched.groupBy("id").agg(F.min("tag_id").alias("tag_id")).join(ways.select("id", "refs"), "id")
 
 
-def road_topology(nodes: DataFrame, ways: DataFrame, classes: DataFrame) -> DataFrame:
-    """Roads cut into pieces at junctions: (way_id, piece, tag_id, source_osm, target_osm, points, length_m).
+def road_pieces(nodes: DataFrame, ways: DataFrame, classes: DataFrame) -> DataFrame:
+    """Roads cut into pieces at junctions: (way_id, piece, tag_id, ps), ``ps`` being the piece's nodes in order.
 
     A junction is a road's first or last present ref, or a node used more than
     once over all roads' refs. Refs without a node are dropped first, then roads of fewer than two refs.
@@ -123,13 +124,49 @@ def road_topology(nodes: DataFrame, ways: DataFrame, classes: DataFrame) -> Data
         F.array(F.when(F.col("k") > 1, F.col("cum") - 1), F.when(F.col("k") < F.col("n"), F.col("cum"))),
         lambda p: p.isNotNull()))
     members = tagged.select("way_id", "tag_id", "pos", "node", "lon", "lat", F.explode(pieces).alias("piece"))
-    grouped = members.groupBy("way_id", "piece", "tag_id").agg(
+    return members.groupBy("way_id", F.col("piece").cast("int").alias("piece"), "tag_id").agg(
         F.sort_array(F.collect_list(F.struct("pos", "node", F.col("lon").alias("x"), F.col("lat").alias("y"))))
         .alias("ps"))
-    return grouped.select(
-        "way_id", F.col("piece").cast("int").alias("piece"), "tag_id",
-        F.element_at("ps", 1)["node"].alias("source_osm"), F.element_at("ps", -1)["node"].alias("target_osm"),
-        F.size("ps").cast("int").alias("points"), geo.line_length_haversine(F.col("ps")).alias("length_m"))
+
+
+def _piece_ends() -> list[Column]:
+    return [F.element_at("ps", 1)["node"].alias("source_osm"), F.element_at("ps", -1)["node"].alias("target_osm")]
+
+
+def road_topology(nodes: DataFrame, ways: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pieces of :func:`road_pieces` as (way_id, piece, tag_id, source_osm, target_osm, points, length_m)."""
+    return road_pieces(nodes, ways, classes).select(
+        "way_id", "piece", "tag_id", *_piece_ends(), F.size("ps").cast("int").alias("points"),
+        geo.line_length_haversine(F.col("ps")).alias("length_m"))
+
+
+def routable_ways(nodes: DataFrame, ways: DataFrame, classes: DataFrame) -> DataFrame:
+    """Road pieces with name, direction, driving time and geometry, as the network preparation reads them.
+
+    Map node ids serve as vertex keys. A ``maxspeed`` tag that is no positive number of km/h or mph
+    gives way to the class's speed. The cost of a closed direction is negative.
+    """
+    tag = lambda key: F.col("tags")[key]
+    one_way = (F.when((tag("oneway") == "yes") | (tag("oneway").isNull() & (tag("junction") == "roundabout")), 1)
+               .when(tag("oneway") == "-1", -1).when(tag("oneway") == "no", 2).otherwise(0))
+    number = r"\A([0-9]+(?:\.[0-9]+)?)( mph)?\z"
+    stated = F.regexp_extract(tag("maxspeed"), number, 1).try_cast("double")
+    stated = stated * F.when(F.regexp_extract(tag("maxspeed"), number, 2) == " mph", 1.609344).otherwise(1.0)
+    described = ways.select(F.col("id").alias("way_id"), tag("name").alias("name"), one_way.alias("one_way"),
+                            F.when(stated > 0, stated).alias("stated"))
+    pieces = (road_pieces(nodes, ways, classes).join(described, "way_id")
+              .join(classes.select("tag_id", "priority", "maxspeed"), "tag_id")
+              .withColumn("length_m", geo.line_length_haversine(F.col("ps")))
+              .withColumn("speed", F.coalesce("stated", "maxspeed")))
+    seconds = F.col("length_m") / (F.col("speed") / 3.6)
+    source, target = _piece_ends()
+    return row_number_within(pieces, [], ["way_id", "piece"], out="gid").select(
+        "gid", "name", F.col("way_id").alias("osm_id"), "piece", "tag_id", "length_m",
+        source.alias("source"), target.alias("target"), source.alias("source_osm"), target.alias("target_osm"),
+        F.when(F.col("one_way") == -1, -seconds).otherwise(seconds).alias("cost_s"),
+        F.when(F.col("one_way") == 1, -seconds).otherwise(seconds).alias("reverse_cost_s"),
+        "one_way", F.col("speed").alias("maxspeed_forward"), F.col("speed").alias("maxspeed_backward"), "priority",
+        F.transform("ps", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"))).alias("the_geom"))
 
 
 def topology_vertices(topology: DataFrame, nodes: DataFrame) -> DataFrame:

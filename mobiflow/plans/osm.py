@@ -72,6 +72,12 @@ def road_topology_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return osm.topology_vertices(osm.road_topology(nodes, ways, load(spark, data_dir, "road_classes")), nodes)
 
 
+def map_road_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road segments from the raw map, in the form in which the network preparation reads ``road_ways``."""
+    nodes, ways, _ = _current(spark, data_dir)
+    return osm.routable_ways(nodes, ways, load(spark, data_dir, "road_classes"))
+
+
 def boundary_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return osm.boundary_polygons(*_current(spark, data_dir))
 
