@@ -37,9 +37,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 OUTSIDE = np.ones(256, bool)
 OUTSIDE[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = False
 LEAST_LENGTH = 16
-#: Words, numbers and identifiers of words, which are never tested.
+#: Words, numbers and identifiers of words, which aren't tested unless they have a ``LONG_PART``.
 PLAIN = re.compile(r"(?:[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))?(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*")
+#: As many letters as a key has, or more digits than a 64-bit number.
+LONG_PART = re.compile(f"[A-Za-z]{{{LEAST_LENGTH},}}|[0-9]{{21,}}")
 ENCODINGS = [(re.compile(chars), order) for chars, order in [
+    ("[0-9]+", "0123456789"), ("[A-Z]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("[0-9a-f]+", "0123456789abcdef"), ("[0-9A-F]+", "0123456789ABCDEF"), ("[a-z]+", "abcdefghijklmnopqrstuvwxyz"),
     ("[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), ("[0-9a-z]+", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("[0-9A-Z]+", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
@@ -155,11 +158,11 @@ class Found:
                 self.known += [(start + m.start(), 1, start + m.end()) for m in ACCESS.finditer(string) if len(m[0]) >= 16]
             if end - start >= 32:
                 self.known += [(start + m.start(), 2, start + m.end()) for m in HEX.finditer(string)]
-            if not PLAIN.fullmatch(string):
-                # A name in front of "=" is not part of the value.
-                name = string.rstrip("=").rfind("=") + 1
-                if end - start - name >= LEAST_LENGTH:
-                    self.tested.append((start + name, end, randomness(string[name:], words)))
+            # A name in front of "=" is not part of the value.
+            name = string.rstrip("=").rfind("=") + 1
+            value = string[name:]
+            if len(value) >= LEAST_LENGTH and (LONG_PART.search(value) or not PLAIN.fullmatch(value)):
+                self.tested.append((start + name, end, randomness(value, words)))
         self.known.sort()
 
 
