@@ -4,6 +4,8 @@ Short phrases are looked for word by word. Longer notices may differ from their
 bounded number of characters. Cut into one more part than that number, a notice has a part that
 stands in the text unchanged, so one pass over the text for all parts finds every candidate. The
 candidates are then matched with that bound by the regex library, which gives the errors and the span.
+Licenses may differ by less than the bound. So a match is dropped if its text is closer to the same
+notice with another version, or none, or with a word that names another license.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "licensed under cc by sa 4 0": "cc-by-sa-4.0",
 }
+#: Words that tell licenses apart, with those that other licenses have in their place.
+TELLING = {"nc": "nc|sa|nd", "sa": "nc|sa|nd", "mozilla": "mozilla|eclipse|nokia|zimbra|zope"}
 #: One error is allowed for each of so many characters of a notice.
 PER_ERROR = 10
 #: a-z, 0-9 and all beyond ASCII make words; A-Z count as a-z and the rest divides words.
@@ -51,16 +55,28 @@ def count_words(words: str) -> int:
     return words.count(" ") - 1 if len(words) > 2 else 0
 
 
+def any_license(notice: str) -> str | None:
+    """A pattern of the notice with any version and telling words, or None if it has neither."""
+    words = notice.split(" ")
+    version = len(words) - len(notice.rstrip(" 0123456789").split(" "))
+    common = " ".join(f"(?:{TELLING[w]})" if w in TELLING else w for w in words[:len(words) - version])
+    if version:
+        return rf"{common}(?:(?: [0-9]+){{{version}}})?"
+    return common if common != notice else None
+
+
 class Notices:
     """Bounded-error search for all notices at once."""
 
     def __init__(self) -> None:
         parts: dict[str, list[tuple[int, int]]] = {}
-        self.wanted = []
+        self.wanted, self.others = [], []
         for number, (notice, label) in enumerate(NOTICES.items()):
             errors = len(notice) // PER_ERROR
             self.wanted.append((label, len(notice), errors, regex.compile(
                 rf"(?b)(?<= )(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}(?= )")))
+            other = any_license(notice)
+            self.others.append(other and regex.compile(rf"(?b)(?:{other}){{e<={errors}}}"))
             cuts = [i * len(notice) // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 parts.setdefault(notice[a:b], []).append((number, a))
@@ -88,9 +104,17 @@ class Notices:
             _, size, errors, pattern = self.wanted[number]
             for start, stop, _ in held:
                 for m in pattern.finditer(words, start, min(stop, len(words))):
-                    found.append((m.start(), m.end(), number, sum(m.fuzzy_counts)))
+                    if not self.is_other(number, m[0], sum(m.fuzzy_counts)):
+                        found.append((m.start(), m.end(), number, sum(m.fuzzy_counts)))
         return sorted(found)
 
+    def is_other(self, number: int, text: str, errors: int) -> bool:
+        """Whether a text that matches a notice with so many errors is closer to another license's."""
+        if not errors or not self.others[number]:
+            return False
+        other = self.others[number].fullmatch(text)
+        return other is not None and sum(other.fuzzy_counts) < errors
+
 
 @cache
 def notices() -> Notices:

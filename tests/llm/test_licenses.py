@@ -44,3 +44,17 @@ def test_span_of_an_exact_notice():
     notice = scan(text)["notices"][0]
     assert plain_words(text).split()[notice["start"]:notice["end"]] == "licensed under the apache license version 2 0".split()
     assert notice["errors"] == 0
+
+
+def test_notices_of_neighbouring_licenses_keep_apart():
+    labels = lambda text: {x["label"] for x in scan(f"Some words. {text} and more words")["notices"]}
+    for notice, label in NOTICES.items():
+        assert labels(notice) == {label}
+    for text in ("Licensed under the Apache License, Version 1.1", "Licensed under the Apache License, Version 1",
+                 "Licensed under the GNU General Public License version 2", "licensed under the gnu general public license version 12",
+                 "licensed under CC BY-ND 4.0", "licensed under CC BY-NC 3.0", "licensed under CC BY-SA 2.5", "licenced under CC BY-SA 3.0",
+                 "subject to the terms of the Zimbra Public License"):
+        assert labels(text) == set(), text
+    assert labels("Licenced under the Apache Licence, Version 2.0") == labels("Licensed under the Apache License, Version 2") == {"apache-2.0"}
+    assert labels("licenced under CC BY-SA 4.0") == {"cc-by-sa-4.0"}
+    assert labels("licensed under the gnu genral public licence version 3") == {"gpl-3.0"}
