@@ -21,7 +21,8 @@ from mobiflow.sources.tables import read_table
 
 LEAST = 0.8
 #: Words are counted in so many buckets. Only their order depends on it, not the result.
-BUCKETS = 1 << 17
+BUCKET_BITS = 17
+BUCKETS = 1 << BUCKET_BITS
 #: A group is split into parts of so many consecutive doc_ids, so that one task never gets all of it.
 SPAN = 1 << 20
 #: A line: its document, its place there, a hash of its text, and its words as ascending hashes.
@@ -33,7 +34,7 @@ def lines_of(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null and text is not null")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     words = F.array_remove(F.split("line", r"[ \t-\r]+"), "")
-    hashed = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w))))
+    hashed = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
     return lines.select("doc", "at", F.xxhash64("line").alias("mark"), hashed.alias("words")).where(F.size("words") > 0)
 
 
@@ -63,11 +64,14 @@ def rare_words(lines: DataFrame) -> DataFrame:
     counted = lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(BUCKETS)).alias("bucket")).count().collect()
     counts = {r.bucket: r["count"] for r in counted}
     order = {bucket: i for i, bucket in enumerate(sorted(counts, key=lambda b: (counts[b], b)))}
-    rank = F.split(F.lit(",".join(str(order.get(b, 0)) for b in range(BUCKETS))), ",").cast("array<long>")
+    rank = F.split(F.lit(",".join(str(order.get(b, 0) - BUCKETS // 2) for b in range(BUCKETS))), ",").cast("array<long>")
+    # A word's bucket is its lowest bits, so the rank can replace them and all words stay apart.
+    # Half the ranks are negative, as the highest bit is the sign.
     by_rarity = F.sort_array(F.transform("words", lambda w: F.call_function(
-        "shiftleft", F.get(rank, F.pmod(w, F.lit(BUCKETS))), F.lit(32)).bitwiseOR(w.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))))
+        "shiftleft", F.get(rank, F.pmod(w, F.lit(BUCKETS)).cast("int")), F.lit(64 - BUCKET_BITS)).bitwiseOR(
+            F.shiftrightunsigned(w, BUCKET_BITS))))
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)))))
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)).cast("int"))))
     size = F.size("words")
     rarest = F.slice(by_rarity, F.lit(1), size - F.ceil(size * F.lit(LEAST) - 1e-9).cast("int") + 1)
     described = lines.select("doc", "at", size.alias("size"), bits.alias("bits"), rarest.alias("rarest"))
@@ -98,7 +102,7 @@ def lasting_lines(documents: DataFrame) -> DataFrame:
     """(doc, lines): the places of the lines with words that stay of each doc_id, ascending from 0.
 
     Lines of ``documents`` (doc_id, text) are earlier by doc_id, then by place. Words are split at white
-    space and compared by 32-bit hashes. Null doc_ids, and documents that keep no such line, are left
+    space and compared by 64-bit hashes. Null doc_ids, and documents that keep no such line, are left
     out. Where rows repeat a doc_id, lines at the same place aren't compared, and a place stays if any
     row's line there does.
     """

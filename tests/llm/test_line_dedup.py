@@ -58,3 +58,10 @@ def test_a_large_group_of_near_copies_leaves_one_line(documents):
         line[rng.randrange(60)] = f"own{i}"
         rows.append((i, " ".join(line)))
     assert lasting_lines(documents(rows)).count() == 1
+
+
+def test_different_words_with_equal_short_hashes_are_no_copies(documents):
+    pairs = [("item253140", "item296858"), ("item221404", "item790579"), ("item590943", "item697159")]
+    frame = documents([(i, "\n".join(pair)) for i, pair in enumerate(pairs)])
+    assert frame.selectExpr("split(text, '\n') as w").where("hash(w[0]) = hash(w[1])").count() == len(pairs)
+    assert {r.doc: r.lines for r in lasting_lines(frame).collect()} == {i: [0, 1] for i in range(len(pairs))}
