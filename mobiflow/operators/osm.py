@@ -1,9 +1,7 @@
-"""Raw map extracts: current versions, references, way geometry, routable topology and boundaries."""
+"""Raw map extracts: current versions, references, way geometry and routable topology."""
 
 from __future__ import annotations
 
-import sys
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,12 +9,6 @@ from pyspark.sql.window import Window
 
 from mobiflow.functions import geo
 from mobiflow.operators.ranking import row_number_within
-from mobiflow.sources.schemas import AREA
-from pyspark import cloudpickle
-
-# Python functions of this module run on executors; ship them by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def latest(elements: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -174,86 +166,3 @@ def topology_vertices(topology: DataFrame, nodes: DataFrame) -> DataFrame:
     counts = ends.groupBy("osm_id").agg(F.count("*").alias("pieces"))
     return counts.join(nodes.select(F.col("id").alias("osm_id"), "lon", "lat"), "osm_id", "left") \
         .select("osm_id", "lon", "lat", "pieces")
-
-
-RING_SCHEMA = T.StructType([T.StructField("relation_id", T.LongType()), T.StructField("name", T.StringType()),
-                            T.StructField("admin_level", T.StringType()), T.StructField("way", AREA),
-                            T.StructField("open_ends", T.IntegerType())])
-
-
-def _chain_rings(lines: list[list[tuple]]) -> tuple[list[list[tuple]], int]:
-    """Join lines (lists of (node, x, y)) end to end into closed rings; returns (rings, lines left open)."""
-    unused = [list(line) for line in lines if len(line) >= 2]
-    rings, open_left = [], 0
-    while unused:
-        ring = unused.pop(0)
-        while ring[0][0] != ring[-1][0]:
-            tail = ring[-1][0]
-            for i, cand in enumerate(unused):
-                if cand[0][0] == tail:
-                    ring.extend(cand[1:])
-                    unused.pop(i)
-                    break
-                if cand[-1][0] == tail:
-                    ring.extend(list(reversed(cand))[1:])
-                    unused.pop(i)
-                    break
-            else:
-                open_left += 1
-                ring = None
-                break
-        if ring is not None and len(ring) >= 4:
-            rings.append(ring)
-    return rings, open_left
-
-
-def _inside(x: float, y: float, ring: list[tuple]) -> bool:
-    hit = False
-    for (_, ax, ay), (_, bx, by) in zip(ring, ring[1:]):
-        if (ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax:
-            hit = not hit
-    return hit
-
-
-def _assemble(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One relation's member lines -> one Area (outer rings as parts, inner rings as their holes)."""
-    first = pdf.iloc[0]
-    outer = [list(zip(r["nodes"], r["xs"], r["ys"])) for _, r in pdf[pdf["role"] != "inner"].iterrows()]
-    inner = [list(zip(r["nodes"], r["xs"], r["ys"])) for _, r in pdf[pdf["role"] == "inner"].iterrows()]
-    shells, open_outer = _chain_rings(outer)
-    holes, open_inner = _chain_rings(inner)
-    parts = [[shell] for shell in shells]
-    for hole in holes:
-        for part in parts:
-            if _inside(hole[0][1], hole[0][2], part[0]):
-                part.append(hole)
-                break
-    area = [[[{"x": p[1], "y": p[2]} for p in ring] for ring in part] for part in parts]
-    return pd.DataFrame([{"relation_id": int(first["relation_id"]), "name": first["name"],
-                          "admin_level": first["admin_level"], "way": area if area else None,
-                          "open_ends": open_outer + open_inner}])
-
-
-def boundary_polygons(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
-    """Named administrative areas in EPSG:3857, assembled from boundary relations' member ways.
-
-    Member lines are built with joins; only the ring chaining, which is a
-    per-relation walk over its own member ways, runs in Python, one relation
-    per group.
-    """
-    tags = F.col("tags")
-    bounds = relations.filter((tags["type"] == "boundary") & tags["admin_level"].isNotNull()
-                              & tags["name"].isNotNull())
-    members = (bounds.select(F.col("id").alias("relation_id"), tags["name"].alias("name"),
-                             tags["admin_level"].alias("admin_level"), F.posexplode("members").alias("mpos", "m"))
-               .filter((F.col("m.type") == "way") & F.col("m.role").isin("outer", "inner", ""))
-               .select("relation_id", "name", "admin_level", "mpos", F.col("m.ref").alias("way_id"),
-                       F.col("m.role").alias("role")))
-    pts = nodes.select(F.col("id").alias("node"), geo.mercator_x(F.col("lon")).alias("x"),
-                       geo.mercator_y(F.col("lat")).alias("y"))
-    refs = _positioned_refs(ways).join(pts, "node")
-    lines = refs.groupBy("way_id").agg(F.sort_array(F.collect_list(F.struct("pos", "node", "x", "y"))).alias("ps"))
-    member_lines = members.join(lines, "way_id").select(
-        "relation_id", "name", "admin_level", "mpos", "role",
-        F.col("ps.node").alias("nodes"), F.col("ps.x").alias("xs"), F.col("ps.y").alias("ys"))
-    return member_lines.groupBy("relation_id").applyInPandas(_assemble, RING_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.operators import osm
+from mobiflow.operators import boundaries, osm
 from mobiflow.plans.common import load, work_dir
 from mobiflow.sources.files import join_path
 from mobiflow.sources.stores import TableSet
@@ -79,7 +79,15 @@ def map_road_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boundary_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return osm.boundary_polygons(*_current(spark, data_dir))
+    """Named administrative areas from the raw map, also those made of smaller ones."""
+    nodes, ways, relations = _current(spark, data_dir)
+    return boundaries.boundary_polygons(relations, boundaries.relation_areas(nodes, ways, relations))
+
+
+def composed_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of the relations that list smaller areas as their parts, such as a city made of its districts."""
+    nodes, ways, relations = _current(spark, data_dir)
+    return boundaries.composed_boundaries(relations, boundaries.relation_areas(nodes, ways, relations))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mobiflow.functions import timefn
+from mobiflow.functions import geo, timefn
 from mobiflow.operators import trips as ops
+from mobiflow.operators.ranking import row_number_within
 from mobiflow.plans.common import load, work_dir
 from mobiflow.sources.files import join_path, require_dir
-from mobiflow.sources.geojson import read_feature_lines, write_collections, write_feature_collection
+from mobiflow.sources.geojson import read_feature_lines, read_features, write_collections, write_feature_collection
+from mobiflow.sources.stores import TableSet
 from mobiflow.sources.tables import replace_table
 
 DEFAULT_DAY = "2025-09-03"
@@ -168,6 +170,25 @@ def read_trip_file(spark: SparkSession, path: str) -> DataFrame:
                     F.element_at(c, -1)[0].alias("last_lon"), F.element_at(c, -1)[1].alias("last_lat"))
 
 
+def load_trip_files(spark: SparkSession, directory: str, out_dir: str | None = None) -> DataFrame:
+    """Load the day files of trips in ``directory`` as a trip table, publish it under ``out_dir`` and return it.
+
+    Files not named ``trips_<yyyy-MM-dd>.geojson`` are left alone. Each Feature becomes a row of the day in its
+    file's name, with all positions in their order, in EPSG:3857. ``seq_no`` counts a vehicle's trips of a day by their
+    start. No single task gets all trips of a busy vehicle.
+    """
+    found = read_features(spark, directory, TRIP_PROPERTIES, LINESTRING, "trips_????-??-??.geojson")
+    day = F.expr("try_cast(substring(file_name, 7, 10) as date)")
+    trip = F.transform("geometry.coordinates", lambda c: F.struct(
+        F.timestamp_seconds(c[3].cast("long")).alias("t"), geo.mercator_x(c[0]).alias("x"), geo.mercator_y(c[1]).alias("y")))
+    rows = found.select(F.col("properties.tripId").alias("trip_id"), F.col("properties.vehicleId").alias("vehicle_id"), day.alias("day"),
+                        trip.alias("trip")).where("day is not null").withColumn("start", F.array_min("trip.t"))
+    numbered = row_number_within(rows, ["vehicle_id", "day"], ["start", "trip_id"], "seq_no")
+    store = TableSet(spark, out_dir or work_dir(spark, "trip-import"))
+    store.publish({"trips": numbered.select("trip_id", "vehicle_id", "day", F.col("seq_no").cast("int").alias("seq_no"), "trip")})
+    return store.read("trips")
+
+
 def export_trips(spark: SparkSession, data_dir: str, directory: str | None = None, day: str = DEFAULT_DAY,
                  zone: str = "UTC") -> DataFrame:
     """Write one day's trip file and return its Features read back."""
@@ -206,13 +227,8 @@ def summarise_files(spark: SparkSession, written: list[tuple[dt.date, str]]) ->
     if not written:
         return spark.createDataFrame([], schema)
     names = spark.createDataFrame([(d, p.rsplit("/", 1)[-1]) for d, p in written], "day date, file_name string")
-    text = F.regexp_replace(F.col("value"), r"^,", "")
-    props = F.from_json(F.col("text"), "properties struct<tripId:bigint>")["properties"]["tripId"]
-    lines = (spark.read.text([p for _, p in written])
-             .select(F.col("_metadata.file_name").alias("file_name"), text.alias("text"))
-             .filter(F.col("text").startswith('{"type":"Feature"')))
-    counts = lines.groupBy("file_name").agg(F.count("*").alias("features"),
-                                            F.countDistinct(props).alias("trips"))
+    found = read_features(spark, [p for _, p in written], T.StructType([T.StructField("tripId", T.LongType())]))
+    counts = found.groupBy("file_name").agg(F.count("*").alias("features"), F.countDistinct("properties.tripId").alias("trips"))
     return (names.join(counts, "file_name", "left")
             .select("day", "file_name", F.coalesce("features", F.lit(0)).cast("long").alias("features"),
                     F.coalesce("trips", F.lit(0)).cast("long").alias("trips")))

@@ -68,33 +68,6 @@ class Fs:
         """Delete a path this run created (staging folders, temporary files)."""
         self.fs.delete(self.path(p), recursive)
 
-    def concat_into(self, target: str, sources: list[str]) -> None:
-        """Write the bytes of ``sources`` in order into the new file ``target``.
-
-        File systems with a native concat (HDFS) join the blocks without
-        moving data. Otherwise the bytes are streamed inside the JVM with a
-        fixed buffer; no file is ever held in memory.
-        """
-        try:
-            self.fs.create(self.path(target), True).close()
-            arr = self.spark.sparkContext._gateway.new_array(self.jvm.org.apache.hadoop.fs.Path, len(sources))
-            for i, s in enumerate(sources):
-                arr[i] = self.path(s)
-            self.fs.concat(self.path(target), arr)
-            return
-        except Exception:
-            pass
-        out = self.fs.create(self.path(target), True)
-        try:
-            for s in sources:
-                stream = self.fs.open(self.path(s))
-                try:
-                    self.jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, self.conf, False)
-                finally:
-                    stream.close()
-        finally:
-            out.close()
-
     def replace(self, src: str, dst: str) -> None:
         """Move ``src`` onto ``dst`` in one rename, replacing an older ``dst``."""
         jvm = self.jvm

@@ -193,3 +193,21 @@ def test_approximations_are_within_their_bounds(spark, sf001):
         assert abs(r["vehicles"] - exact[r["day"]]) <= max(0.02 * exact[r["day"]], 0 if exact[r["day"]] <= 100 else 1)
     q = jobs.approx_trip_duration_quantiles(spark, sf001).collect()
     assert all(r["p50"] <= r["p90"] <= r["p99"] for r in q)
+
+
+def test_day_files_are_loaded_whatever_their_layout(spark, day_trips, out_dir):
+    jobs.export_all_days(day_trips, out_dir)
+    feature = ('{"type" : "Feature", "properties" : {"tripId" : %d, "vehicleId" : 7, "t0" : 5, "t1" : 9, "points" : 2}, "geometry" : '
+               '{"type" : "LineString", "coordinates" : [[180, 0.0, 0, %d], [0.0, 0, 0, 9], [0.0, 0, 0, 9]]}}')
+    collection = lambda *features: '{"type" : "FeatureCollection", "features" : [' + ", \\n ".join(features) + "]}"
+    for name, text in {"trips_2020-06-02.geojson": collection(feature % (3, 6), feature % (1, 5), feature % (2, 5)),
+                       "trips_2020-06-03.geojson": '{"type" : "FeatureCollection", "features" : null}',
+                       "trips_2020-13-02.geojson": collection(feature % (8, 5)), "notes.geojson": collection(feature % (9, 5))}.items():
+        with open(os.path.join(out_dir, name), "w") as f:
+            f.write(text)
+    rows = jobs.load_trip_files(spark, out_dir).collect()
+    late = {r.trip_id: r for r in rows if r.day == dt.date(2020, 6, 2)}
+    assert {i: r.seq_no for i, r in late.items()} == {1: 1, 2: 2, 3: 3}
+    assert [(round(p.x, 3), round(p.y, 3), p.t.timestamp()) for p in late[3].trip] == [(20037508.343, 0, 6), (0, 0, 9), (0, 0, 9)]
+    exported = ops.day_export_groups(day_trips).select("trip_id", "vehicle_id", "day", "points").collect()
+    assert sorted((r.trip_id, r.vehicle_id, r.day, len(r.trip)) for r in rows if r.day < dt.date(2020, 6, 2)) == sorted(map(tuple, exported))
