@@ -1,9 +1,8 @@
 """Directed road graph: arcs, degrees, weak and strong components, reachability, shortest paths.
 
 All algorithms are iterations of joins and aggregations over edge and vertex
-DataFrames; no graph is ever gathered on the driver or in one task. Rounds
-are bounded and a job that hits its bound raises instead of returning partial
-labels.
+DataFrames; no graph is ever gathered on the driver or in one task. Rounds go
+on until nothing changes, so labels and paths are never partial.
 """
 
 from __future__ import annotations
@@ -61,19 +60,42 @@ def _normalise(edges: DataFrame, a: str = "u", b: str = "v") -> DataFrame:
             .filter(F.col("u") != F.col("v")).distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+#: At most so many vertices count as hubs, and so many tasks share the edges of one.
+HUBS, HUB_TASKS = 1000, 64
+#: Up to so many edges one task may have them all.
+FEW_EDGES = 10_000
+
+
+def _with_least(edges: DataFrame, key: str, other: str, total: int) -> DataFrame:
+    """``edges`` with ``m``, the least ``other`` end over all edges of their ``key`` vertex.
+
+    A component's centre can have most of the ``total`` edges. A vertex with more than its share of them is a hub, and a
+    hash of the other end deals its edges over several join keys.
+    """
+    least = edges.groupBy(F.col(key).alias("centre")).agg(F.min(other).alias("m"), F.count("*").alias("n"))
+    if total <= FEW_EDGES:
+        return edges.join(least, F.col(key) == F.col("centre")).drop("centre", "n")
+    hub = F.col("n") > max(2 * total // HUBS, HUBS)
+    # there can't be more than HUBS such vertices, so every task may have them all
+    hubs = F.broadcast(least.where(hub).select(F.col("centre").alias("hub")))
+    dealt = edges.join(hubs, F.col(key) == F.col("hub"), "left").withColumn(
+        "part", F.when(F.col("hub").isNull(), 0).otherwise(F.pmod(F.hash(other), F.lit(HUB_TASKS))))
+    parts = F.when(hub, F.sequence(F.lit(0), F.lit(HUB_TASKS - 1))).otherwise(F.array(F.lit(0)))
+    spread = least.select("centre", "m", F.explode(parts).alias("share"))
+    return (dealt.join(spread, (F.col(key) == F.col("centre")) & (F.col("part") == F.col("share")))
+            .drop("hub", "part", "centre", "share"))
+
+
+def _large_star(e: DataFrame, total: int) -> DataFrame:
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _normalise(both.join(mins, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")),
-                      "a", "b")
+    return _normalise(_with_least(both, "u", "v", total).where(F.col("v") > F.col("u"))
+                      .select(F.col("v").alias("a"), F.least("m", "u").alias("b")), "a", "b")
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, total: int) -> DataFrame:
     # e is normalised: u < v. Each vertex v links to its smaller neighbours u.
-    mins = e.groupBy("v").agg(F.min("u").alias("m"))
-    spokes = e.join(mins, "v").select(F.col("u").alias("a"), F.col("m").alias("b"))
-    centre = mins.select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _normalise(spokes.unionByName(centre), "a", "b")
+    spokes = _with_least(e, "v", "u", total).select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
+    return _normalise(spokes, "a", "b")
 
 
 def _cut_with_signature(rounds: Rounds, e: DataFrame) -> tuple[DataFrame, tuple]:
@@ -105,7 +127,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
         e, sig = _cut_with_signature(rounds, _normalise(edges))
         while True:
             rounds.tick()
-            nxt, nsig = _cut_with_signature(rounds, _small_star(_large_star(e)))
+            nxt, nsig = _cut_with_signature(rounds, _small_star(_large_star(e, sig[0]), sig[0]))
             if nsig == sig and nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
                 e = nxt
                 break

@@ -190,3 +190,21 @@ def test_road_name_variants_ignore_blanks_and_unicode_form(spark):
     ways = ways.withColumn("name", F.element_at(F.array(*[F.lit(n) for n in names]), F.col("gid").cast("int")))
     got = [tuple(r) for r in net.road_name_variants(ways).collect()]
     assert got == [("Phố Huế", 3, 3)]
+
+
+def test_no_task_gets_most_edges_of_a_hub(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    star = spark.createDataFrame([(0, i) for i in range(1, 20_001)], "u long, v long")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = graph._with_least(star, "u", "v", 20_000).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("m").alias("m"))
+        sizes = [(r.n, r.m) for r in rows.collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(n for n, _ in sizes) == 20_000 and max(n for n, _ in sizes) < 8_000 and {m for _, m in sizes} == {1}
+    joined = graph.connected_components(star.unionByName(spark.createDataFrame([(20_000, 30_000), (40_000, 40_001)], "u long, v long")),
+                                        spark.createDataFrame([(i,) for i in (0, 7, 20_000, 30_000, 40_001, 50_000)], "node long"))
+    assert labels_of(joined) == {0: 0, 7: 0, 20_000: 0, 30_000: 0, 40_001: 40_000, 50_000: 50_000}
