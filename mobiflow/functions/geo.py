@@ -118,16 +118,21 @@ def area_bbox(area: Column) -> Column:
                     F.array_max(xs).alias("maxx"), F.array_max(ys).alias("maxy"))
 
 
-def _ring_probe(ring: Column, px: Column, py: Column) -> Column:
-    """struct<crossings:int, touches:boolean> of a point against one ring.
+def area_borders(area: Column) -> Column:
+    """Parts, rings and edges (struct<a, b>) of an Area; an open ring is closed with its first point."""
+    def edges(ring: Column) -> Column:
+        first = F.try_element_at(ring, F.lit(1))
+        return pairs(F.when(F.try_element_at(ring, F.lit(-1)) == first, ring).otherwise(F.concat(ring, F.array(first))))
+    return F.transform(area, lambda part: F.transform(part, edges))
 
-    crossings counts the ring edges crossed by a ray from the point towards +x
+
+def _probe(edges: Column, px: Column, py: Column) -> Column:
+    """struct<crossings:int, touches:boolean> of a point against the edges of one ring.
+
+    crossings counts the edges crossed by a ray from the point towards +x
     (tested with cross products, no division); touches is true when the point
-    lies on an edge. The ring is closed with its first point if it is open.
+    lies on an edge.
     """
-    first = F.try_element_at(ring, F.lit(1))
-    closed = F.when(F.element_at(ring, -1) == first, ring).otherwise(F.concat(ring, F.array(first)))
-
     def step(acc: Column, e: Column) -> Column:
         ax, ay, bx, by = e["a"]["x"], e["a"]["y"], e["b"]["x"], e["b"]["y"]
         cross = (bx - ax) * (py - ay) - (px - ax) * (by - ay)
@@ -138,15 +143,16 @@ def _ring_probe(ring: Column, px: Column, py: Column) -> Column:
         return F.struct((acc["crossings"] + F.when(crosses, 1).otherwise(0)).alias("crossings"),
                         (acc["touches"] | F.coalesce(on_edge, F.lit(False))).alias("touches"))
 
-    start = F.struct(F.lit(0).alias("crossings"), F.lit(False).alias("touches"))
-    return F.when(F.size(ring) > 0, F.aggregate(pairs(closed), start, step)).otherwise(start)
+    return F.aggregate(edges, F.struct(F.lit(0).alias("crossings"), F.lit(False).alias("touches")), step)
 
 
-def point_in_area(px: Column, py: Column, area: Column) -> Column:
-    """Closed containment: inside a part's shell and not strictly inside one of its holes,
-    or on any ring edge. A NULL area contains nothing."""
+def within_borders(px: Column, py: Column, borders: Column) -> Column:
+    """Closed containment: inside a part's shell and not strictly inside one of its holes, or on any edge.
+
+    ``borders`` is that of :func:`area_borders`, or those of its edges that a ray from the point towards +x can meet.
+    """
     def in_part(part: Column) -> Column:
-        probes = F.transform(part, lambda ring: _ring_probe(ring, px, py))
+        probes = F.transform(part, lambda ring: _probe(ring, px, py))
         shell = F.element_at(probes, 1)
         holes = F.slice(probes, F.lit(2), F.greatest(F.size(probes) - 1, F.lit(0)))
         on_boundary = F.exists(probes, lambda p: p["touches"])
@@ -154,4 +160,9 @@ def point_in_area(px: Column, py: Column, area: Column) -> Column:
         in_hole = F.exists(holes, lambda h: ((h["crossings"] % 2) == 1) & ~h["touches"])
         return F.when(F.size(part) == 0, F.lit(False)).otherwise(on_boundary | (in_shell & ~in_hole))
 
-    return F.coalesce(F.exists(area, in_part), F.lit(False))
+    return F.coalesce(F.exists(borders, in_part), F.lit(False))
+
+
+def point_in_area(px: Column, py: Column, area: Column) -> Column:
+    """Closed containment in an Area. A NULL area contains nothing."""
+    return within_borders(px, py, area_borders(area))

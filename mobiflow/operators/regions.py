@@ -132,15 +132,15 @@ def municipality_features(munis: DataFrame) -> DataFrame:
     return munis.select("municipality_id", municipality_feature(munis).alias("feature"))
 
 
-def region_nodes(nodes: DataFrame, regions: DataFrame, with_cumul: bool) -> DataFrame:
+def region_nodes(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     """Each junction paired with every region whose area contains it, boundary included."""
-    reg = regions.select("region_id", "geom")
-    pairs = spatial.containing_pairs(nodes.select("node_id", "osm_id", "geom"), F.col("geom.x"), F.col("geom.y"),
-                                     reg).select("node_id", "osm_id", "geom", "region_id")
-    if with_cumul:
-        return pairs.join(regions.select("region_id", "cumul_prob"), "region_id") \
-            .select("node_id", "osm_id", "geom", "region_id", "cumul_prob")
-    return pairs
+    return spatial.containing_pairs(nodes.select("node_id", "osm_id", "geom"), F.col("geom.x"), F.col("geom.y"),
+                                    spatial.region_cells(regions)).select("node_id", "osm_id", "geom", "region_id")
+
+
+def with_cumulated_share(pairs: DataFrame, regions: DataFrame) -> DataFrame:
+    """Pairs of junctions and regions with the region's ``cumul_prob``."""
+    return pairs.join(regions.select("region_id", "cumul_prob"), "region_id").select(*pairs.columns, "cumul_prob")
 
 
 def nodes_per_district(munis: DataFrame, home_nodes: DataFrame) -> DataFrame:
@@ -182,21 +182,12 @@ def chosen_nodes(draws: DataFrame, intervals: DataFrame, nodes: DataFrame, kind:
 
 
 def trip_origin_districts(deduped: DataFrame, regions: DataFrame) -> DataFrame:
-    """Smallest home region containing the first and the last instant of each trip row.
-
-    Rows get a per-task unique id; both ends are matched in one pass and the
-    regions folded back per row with a single aggregation.
-    """
-    rows = (trip_ops.with_trip(deduped)
-            .select("trip_id", "vehicle_id", F.element_at("trip", 1).alias("o"), F.element_at("trip", -1).alias("d"))
-            .withColumn("_row", F.monotonically_increasing_id()))
-    ends = rows.select("_row", "trip_id", "vehicle_id", F.inline(F.array(
-        F.struct(F.lit("o").alias("end"), F.col("o.x").alias("x"), F.col("o.y").alias("y")),
-        F.struct(F.lit("d").alias("end"), F.col("d.x").alias("x"), F.col("d.y").alias("y")))))
-    matched = spatial.annotate_regions(ends, F.col("x"), F.col("y"), regions.select("region_id", "geom"))
-    return (matched.groupBy("_row", "trip_id", "vehicle_id")
-            .agg(F.min(F.when(F.col("end") == "o", F.col("region_id"))).alias("origin_region"),
-                 F.min(F.when(F.col("end") == "d", F.col("region_id"))).alias("destination_region"))
+    """Smallest home region containing the first and the last instant of each trip row."""
+    first, last = F.element_at("trip", 1), F.element_at("trip", -1)
+    ends = trip_ops.with_trip(deduped).select("trip_id", "vehicle_id", *[p[c].alias(f"{n}{c}") for n, p in (("o", first), ("d", last)) for c in "xy"])
+    areas = spatial.region_cells(regions)
+    starts = spatial.first_region(ends, F.col("ox"), F.col("oy"), areas, "origin_region")
+    return (spatial.first_region(starts, F.col("dx"), F.col("dy"), areas, "destination_region")
             .select("trip_id", "vehicle_id", "origin_region", "destination_region"))
 
 
@@ -207,12 +198,9 @@ def district_od_matrix(origins: DataFrame) -> DataFrame:
 
 def district_hourly_presence(deduped: DataFrame, regions: DataFrame, zone: str = "UTC") -> DataFrame:
     """Positions and distinct vehicles per (smallest containing district, local hour)."""
-    inst = (trip_ops.trip_instants(deduped).filter(F.col("t").isNotNull())
-            .select("vehicle_id", "t", "x", "y").withColumn("_pos", F.monotonically_increasing_id()))
-    matched = spatial.containing_pairs(inst, F.col("x"), F.col("y"), regions.select("region_id", "geom"))
-    per_pos = matched.groupBy("_pos", "vehicle_id", "t").agg(F.min("region_id").alias("region_id"))
-    hour = timefn.local_hour(F.col("t"), zone)
-    return (per_pos.groupBy("region_id", hour.alias("hour"))
+    inst = trip_ops.trip_instants(deduped).filter(F.col("t").isNotNull()).select("vehicle_id", "t", "x", "y")
+    placed = spatial.first_region(inst, F.col("x"), F.col("y"), spatial.region_cells(regions)).filter(F.col("region_id").isNotNull())
+    return (placed.groupBy("region_id", timefn.local_hour(F.col("t"), zone).alias("hour"))
             .agg(F.count("*").alias("positions"), F.countDistinct("vehicle_id").alias("vehicles")))
 
 

@@ -5,7 +5,6 @@ The inputs can be tables, or a map extract from which the job first makes them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,19 +27,21 @@ def build_network(ways: DataFrame, vertices: DataFrame, polygons: DataFrame, sta
     if check:
         net.assert_keys(net.key_violations(ways, vertices, stats))
     labels = graph.strong_components(graph.directed_arcs(ways), graph.road_vertex_ids(ways))
-    nodes = net.network_nodes(net.kept_vertices(ways, vertices, labels)).persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = net.network_nodes(net.kept_vertices(ways, vertices, labels)).checkpoint()
     segments = net.road_segments(net.road_segments_projected(ways), nodes, check=check)
-    munis = reg.municipalities(stats, polygons).persist(StorageLevel.MEMORY_AND_DISK)
+    munis = reg.municipalities(stats, polygons).checkpoint()
     home = reg.home_regions(munis)
     work = reg.work_regions(munis)
+    # people live and work in the same districts, so junctions are matched with areas once
+    placed = reg.region_nodes(nodes, home).checkpoint()
     return {
         "nodes": nodes,
         "road_segments": segments,
         "municipalities": munis,
         "home_regions": home,
         "work_regions": work,
-        "home_nodes": reg.region_nodes(nodes, home, True),
-        "work_nodes": reg.region_nodes(nodes, work, False),
+        "home_nodes": reg.with_cumulated_share(placed, home),
+        "work_nodes": placed,
     }
 
 

@@ -59,11 +59,12 @@ def municipality_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.region_nodes(network_jobs.network_nodes(spark, data_dir), home_regions(spark, data_dir), True)
+    regions = home_regions(spark, data_dir)
+    return reg.with_cumulated_share(reg.region_nodes(network_jobs.network_nodes(spark, data_dir), regions), regions)
 
 
 def work_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.region_nodes(network_jobs.network_nodes(spark, data_dir), work_regions(spark, data_dir), False)
+    return reg.region_nodes(network_jobs.network_nodes(spark, data_dir), work_regions(spark, data_dir))
 
 
 def home_work_node_draws(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def nodes_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unassigned_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = network_jobs.network_nodes(spark, data_dir)
-    return reg.unassigned_nodes(nodes, reg.region_nodes(nodes, home_regions(spark, data_dir), False))
+    return reg.unassigned_nodes(nodes, reg.region_nodes(nodes, home_regions(spark, data_dir)))
 
 
 def district_node_density(spark: SparkSession, data_dir: str) -> DataFrame:
