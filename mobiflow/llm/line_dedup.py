@@ -1,19 +1,23 @@
 """Removing lines that an earlier line, of any document, repeats almost word for word.
 
-Two lines match when their sets of words have a Jaccard similarity of ``LEAST`` or more. Every line
-removed matches an earlier one, and no two of the lines left match.
-
-1. Groups of copies, however large, go first and without comparing their members with each other.
-   Lines are brought together by two words of theirs (those with the smallest hashes, then those
-   with the largest), and each is compared with the first of its group alone.
-2. The lines left are joined exactly. Their words are ordered by rarity, and two lines can
-   only match if they share one of their few rarest. Of the pairs that do, lengths, the shared
-   word's places and a bitmap of the words rule out most. The others are compared in full.
+Two lines match when their sets of words have a Jaccard similarity of ``LEAST`` or more. A line goes
+if and only if it matches an earlier line of the input, whether that one stays or not.
+
+1. Lines with the same words are reduced to the first of them. Each is described by its length, a
+   64-bit sketch and its rarest words, so that later steps needn't carry whole lines.
+2. Large groups of near copies go without comparing their members with each other: each line is
+   compared with the first of those that agree with it on two words.
+3. The lines left are joined with all lines by their rarest words, of which two matching lines
+   must share one. Lengths, the shared word's places and the sketches rule out most pairs.
+
+Pairs found in steps 2 and 3 are compared in full, word by word. Only their lines are read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflow.session import scratch_path
@@ -21,81 +25,118 @@ from mobiflow.sources.tables import read_table
 
 LEAST = 0.8
 #: Words are counted in so many buckets. Only their order depends on it, not the result.
-BUCKET_BITS = 17
+BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
-#: A group is split into parts of so many consecutive doc_ids, so that one task never gets all of it.
-SPAN = 1 << 20
-#: A line: its document, its place there, a hash of its text, and its words as ascending hashes.
-LINE = ("doc", "at", "mark", "words")
+#: What tells a line from all others, also where rows repeat a doc_id: its document, its place there and a hash of its text.
+LINE = ["doc", "at", "mark"]
+SECOND = ["doc2", "at2", "mark2"]
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """The lines with words of all ``documents`` (doc_id, text)."""
+    """(doc, at, line, mark): the lines with words of all ``documents`` (doc_id, text)."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null and text is not null")
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    words = F.array_remove(F.split("line", r"[ \t-\r]+"), "")
-    hashed = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
-    return lines.select("doc", "at", F.xxhash64("line").alias("mark"), hashed.alias("words")).where(F.size("words") > 0)
-
-
-def alike(a: Column, b: Column) -> Column:
-    """Whether two sets of words match."""
-    both = F.size(F.array_intersect(a, b))
-    return both >= F.lit(LEAST) * (F.size(a) + F.size(b) - both)
-
-
-def mark_copies(lines: DataFrame, first: int) -> DataFrame:
-    """Sets ``gone`` for copies of the first line with the same two words; ``first`` is 1 or -2, for which two."""
-    group = [F.xxhash64(F.slice("words", F.when(F.size("words") > 1, F.lit(first)).otherwise(1), 2)).alias("group"),
-             F.floor(F.col("doc") / SPAN).alias("span")]
-    rows = lines.select(*LINE, *group)
-    same = Window.partitionBy("group", "span", "mark").orderBy("doc", "at")
-    ordered = Window.partitionBy("group", "span").orderBy("doc", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head = F.first(F.struct("doc", "at", "words")).over(ordered)
-    # In this order, the rows of a group are shuffled once.
-    compared = rows.withColumn("head", head).withColumn("copy", F.row_number().over(same) > 1)
-    later = (F.col("head.doc") < F.col("doc")) | (F.col("head.at") < F.col("at"))
-    return compared.select(*LINE, (F.col("copy") | (later & alike(F.col("head.words"), F.col("words")))).alias("gone"))
-
-
-def rare_words(lines: DataFrame) -> DataFrame:
-    """One row for each of a line's rarest words: enough that two matching lines share one."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"[^ \t-\r]"))
+    return lines.withColumn("mark", F.xxhash64("line"))
+
+
+def parts_of(line: Column) -> Column:
+    """A line's words in their order, with an empty one wherever white space follows white space."""
+    # Splitting at a single character is several times faster than at a pattern.
+    other_space = reduce(Column.__or__, [F.contains(line, F.lit(c)) for c in "\t\v\f\r"])
+    return F.when(other_space, F.split(line, r"[ \t-\r]")).otherwise(F.split(line, " "))
+
+
+def hashed_words(line: Column) -> Column:
+    """The 64-bit hashes of a line's words."""
+    return F.array_remove(F.transform(parts_of(line), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+
+
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """``frame``, written to the shared work folder and read again, so that its size is known and no work is repeated."""
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def rarity(lines: DataFrame) -> Column:
+    """An array with the rank of each bucket of words, the rarest first, as the highest bits of a number."""
     # The driver gets one count for each bucket.
-    counted = lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(BUCKETS)).alias("bucket")).count().collect()
+    words = lines.select(F.explode(parts_of(F.col("line"))).alias("word")).where("word <> ''")
+    counted = words.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("bucket")).count().collect()
     counts = {r.bucket: r["count"] for r in counted}
     order = {bucket: i for i, bucket in enumerate(sorted(counts, key=lambda b: (counts[b], b)))}
-    rank = F.split(F.lit(",".join(str(order.get(b, 0) - BUCKETS // 2) for b in range(BUCKETS))), ",").cast("array<long>")
-    # A word's bucket is its lowest bits, so the rank can replace them and all words stay apart.
     # Half the ranks are negative, as the highest bit is the sign.
-    by_rarity = F.sort_array(F.transform("words", lambda w: F.call_function(
-        "shiftleft", F.get(rank, F.pmod(w, F.lit(BUCKETS)).cast("int")), F.lit(64 - BUCKET_BITS)).bitwiseOR(
-            F.shiftrightunsigned(w, BUCKET_BITS))))
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)).cast("int"))))
+    ranks = ((order.get(b, 0) - BUCKETS // 2) << 64 - BUCKET_BITS for b in range(BUCKETS))
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The first line with each set of words, and what the joins need to know of it."""
+    rank = rarity(lines)
+    # A word's bucket is its lowest bits, so the rank can replace them and all words stay apart.
+    ranked = F.transform("hashes", lambda w: F.get(rank, w.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(
+        F.shiftrightunsigned(w, BUCKET_BITS)))
+    words = (lines.select(*LINE, hashed_words(F.col("line")).alias("hashes"))
+             .select(*LINE, F.xxhash64(F.array_min("hashes"), F.array_max("hashes")).alias("group"),
+                     F.sort_array(F.array_distinct(ranked)).alias("words")))
     size = F.size("words")
-    rarest = F.slice(by_rarity, F.lit(1), size - F.ceil(size * F.lit(LEAST) - 1e-9).cast("int") + 1)
-    described = lines.select("doc", "at", size.alias("size"), bits.alias("bits"), rarest.alias("rarest"))
-    return described.select("doc", "at", "size", "bits", F.posexplode("rarest").alias("place", "word"))
-
-
-def matching_pairs(lines: DataFrame) -> DataFrame:
-    """(doc, at) of each line that matches an earlier one of ``lines``."""
-    rare = rare_words(lines)
-    a, b = rare.alias("a"), rare.alias("b")
-    c = F.col
-    total = c("a.size") + c("b.size")
-    least = total * LEAST / (1 + LEAST) - 1e-9  # words that matching lines share
-    pairs = a.join(b, (c("a.word") == c("b.word"))
-                   & ((c("b.doc") < c("a.doc")) | ((c("b.doc") == c("a.doc")) & (c("b.at") < c("a.at"))))
-                   & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * LEAST - 1e-9)
-                   # Of the words that two lines share, the rarest has no shared one before it.
-                   & (F.least(c("a.size") - c("a.place"), c("b.size") - c("b.place")) >= least)
-                   & (F.bit_count(c("a.bits").bitwiseXOR(c("b.bits"))) <= total - 2 * least))
-    found = pairs.select(c("a.doc").alias("doc"), c("a.at").alias("at"), c("b.doc").alias("doc2"), c("b.at").alias("at2")).distinct()
-    first = lines.select("doc", "at", "words")
-    second = lines.select(c("doc").alias("doc2"), c("at").alias("at2"), c("words").alias("words2"))
-    return (found.join(first, ["doc", "at"]).join(second, ["doc2", "at2"])
-            .where(alike(c("words"), c("words2"))).select("doc", "at").distinct())
+    # Each word flips one bit, so two sketches differ in no more bits than their lines do in words.
+    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+    rarest = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(LEAST) - 1e-9).cast("int") + 1)
+    described = words.select(
+        F.xxhash64("words").alias("key"), *LINE, "group", size.alias("size"), sketch.alias("sketch"),
+        F.transform(rarest, lambda w: F.shiftright(w, 32).cast("int")).alias("rarest"))
+    first = F.min(F.struct(*LINE, "size", "sketch", "group", "rarest")).alias("first")
+    return described.groupBy("key").agg(first).select("first.*")
+
+
+def may_match(a: str, b: str) -> Column:
+    """Whether line ``b`` is earlier than ``a``, and their lengths and sketches allow a match."""
+    c = lambda side, name: F.col(f"{side}.{name}")
+    total = c(a, "size") + c(b, "size")
+    earlier = (c(b, "doc") < c(a, "doc")) | ((c(b, "doc") == c(a, "doc")) & (c(b, "at") < c(a, "at")))
+    return (earlier & (F.least(c(a, "size"), c(b, "size")) >= F.greatest(c(a, "size"), c(b, "size")) * LEAST - 1e-9)
+            & (F.bit_count(c(a, "sketch").bitwiseXOR(c(b, "sketch"))) <= total - 2 * shared(total)))
+
+
+def shared(total: Column) -> Column:
+    """How many words two matching lines of ``total`` words share at least."""
+    return total * LEAST / (1 + LEAST) - 1e-9
+
+
+def pair() -> list[Column]:
+    """The columns that name both lines of a pair."""
+    return [F.col(f"a.{name}") for name in LINE] + [F.col(f"b.{name}").alias(name2) for name, name2 in zip(LINE, SECOND)]
+
+
+def pairs_with_heads(sets: DataFrame) -> DataFrame:
+    """Pairs of a line and the first line of its group."""
+    heads = sets.groupBy("group").agg(F.min(F.struct(*LINE, "size", "sketch")).alias("head"), F.count("*").alias("members"))
+    heads = store(heads.where("members > 1").select("group", "head.*"), "heads")
+    return sets.alias("a").join(heads.alias("b"), (F.col("a.group") == F.col("b.group")) & may_match("a", "b")).select(pair())
+
+
+def pairs_by_rare_words(left: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of a line of ``left`` and an earlier one, of ``left`` or ``others``, that may match."""
+    # Shorter lines only match lines with the same words.
+    rows = lambda sets: sets.where(F.col("size") >= LEAST / (1 - LEAST) - 1e-9).select(
+        *LINE, "size", "sketch", F.posexplode("rarest").alias("place", "word"))
+    # Of the words that two lines share, the rarest has no shared one before it.
+    after = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    condition = (F.col("a.word") == F.col("b.word")) & may_match("a", "b") & (after >= shared(F.col("a.size") + F.col("b.size")))
+    found = [rows(left).alias("a").join(rows(b).alias("b"), condition).select(pair()) for b in (left, others)]
+    return found[0].unionByName(found[1]).distinct()
+
+
+def matches(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The first line of each pair whose words match the second's."""
+    wanted = pairs.select(LINE).union(pairs.select(SECOND)).distinct()
+    words = (lines.join(wanted, LINE, "left_semi")
+             .select(*LINE, F.array_distinct(hashed_words(F.col("line"))).alias("words")).dropDuplicates(LINE))
+    both = F.size(F.array_intersect("words", "words2"))
+    alike = both >= F.lit(LEAST) * (F.size("words") + F.size("words2") - both) - 1e-9
+    return pairs.join(words, LINE).join(words.toDF(*SECOND, "words2"), SECOND).where(alike).select(LINE).distinct()
 
 
 def lasting_lines(documents: DataFrame) -> DataFrame:
@@ -106,15 +147,12 @@ def lasting_lines(documents: DataFrame) -> DataFrame:
     out. Where rows repeat a doc_id, lines at the same place aren't compared, and a place stays if any
     row's line there does.
     """
-    left = lines_of(documents)
-    for first in (1, -2):
-        left = mark_copies(left, first).where("not gone").drop("gone")
-    # A written table, unlike a checkpoint, lets Spark shuffle it once for both sides of a join.
-    path = scratch_path(documents.sparkSession, "lines")
-    left.write.parquet(path)
-    left = documents.sparkSession.read.parquet(path)
-    gone = matching_pairs(left).withColumn("gone", F.lit(True))
-    stay = left.select("doc", "at").join(gone, ["doc", "at"], "left").where("gone is null")
+    lines = lines_of(documents)
+    sets = store(distinct_lines(lines), "lines")
+    copies = store(matches(lines, store(pairs_with_heads(sets), "pairs")), "copies")
+    left, others = (sets.join(copies, LINE, how) for how in ("left_anti", "left_semi"))
+    gone = matches(lines, store(pairs_by_rare_words(left, others), "pairs"))
+    stay = left.select(LINE).join(gone, LINE, "left_anti")
     return stay.groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("lines"))
 
 

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from mobiflow.llm.line_dedup import lasting_lines, remove_repeated_lines
 
 
@@ -24,18 +26,42 @@ def corpus(seed):
     return rows
 
 
-def test_removed_lines_match_an_earlier_one_and_lines_left_match_none(documents):
-    rows = corpus(1)
-    kept = {r.doc: r.lines for r in lasting_lines(documents(rows).selectExpr("*", "1 as doc", "2 as words")).collect()}
-    lines = [(doc, at, set(re.findall(r"[^ \t-\r]+", line))) for doc, text in rows for at, line in enumerate(text.split("\n"))]
+def places(frame):
+    return {r.doc: r.lines for r in lasting_lines(frame).collect()}
+
+
+def expected(rows):
+    """Compares each line with all earlier ones."""
+    lines = [(doc, at, set(re.findall(r"[^ \t-\r]+", line))) for doc, text in sorted(rows) for at, line in enumerate(text.split("\n"))]
     lines = [x for x in lines if x[2]]
-    stay = [x for x in lines if x[1] in kept.get(x[0], [])]
-    assert 0 < len(stay) < len(lines)
-    for i, (*_, a) in enumerate(stay):
-        assert not any(similar(a, b) for *_, b in stay[:i])
-    for i, (doc, at, a) in enumerate(lines):
-        if at not in kept.get(doc, []):
-            assert any(similar(a, b) for *_, b in lines[:i])
+    stay = {}
+    for i, (doc, at, words) in enumerate(lines):
+        if not any(similar(words, earlier) for *_, earlier in lines[:i]):
+            stay.setdefault(doc, []).append(at)
+    return stay, len(lines)
+
+
+@pytest.mark.parametrize("seed, spread", [(1, 1), (2, 1), (3, 2**45 + 7)])
+def test_a_line_goes_if_and_only_if_it_matches_an_earlier_one(documents, seed, spread):
+    rows = [((doc * 77 % 251 - 50) * spread, text) for doc, text in corpus(seed)]
+    stay, lines = expected(rows)
+    assert 0 < sum(map(len, stay.values())) < lines
+    assert places(documents(rows).selectExpr("*", "1 as doc", "2 as words", "3 as mark")) == stay
+
+
+def test_a_line_that_goes_still_removes_later_ones(documents):
+    rows, stay = [], {}
+    for n in range(0, 80, 10):  # other words each time, as hashes must not matter
+        words = [f"{n}w{i}" for i in range(14)]
+        rows += [(n + 1, " ".join(words[:10])), (n + 2, " ".join(words[1:11])), (n + 3, " ".join(words[2:12])), (n + 4, " ".join(words[4:14]))]
+        stay |= {n + 1: [0], n + 4: [0]}
+    assert places(documents(rows)) == stay == expected(rows)[0]
+
+
+def test_lines_of_different_rows_with_one_id_are_told_apart(documents):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(20))
+    frame = documents([(1, text("a")), (2, text("a") + " end"), (2, text("b")), (3, text("b"))])
+    assert places(frame) == {1: [0], 2: [0]}
 
 
 def test_text_without_repeated_lines(documents, empty_documents):
