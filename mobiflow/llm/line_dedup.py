@@ -6,11 +6,12 @@ if and only if it matches an earlier line of the input, whether that one stays o
 1. Lines with the same words are reduced to the first of them. Each is described by its length, a
    64-bit sketch and its rarest words, so that later steps needn't carry whole lines.
 2. Large groups of near copies go without comparing their members with each other: each line is
-   compared with the first of those that agree with it on two words.
+   compared with the first of the lines that agree with it on two words, for several choices of two.
 3. The lines left are joined with all lines by their rarest words, of which two matching lines
    must share one. Lengths, the shared word's places and the sketches rule out most pairs.
 
-Pairs found in steps 2 and 3 are compared in full, word by word. Only their lines are read again.
+Pairs found in steps 2 and 3 are compared by all their rare words, and what is left of them in
+full, word by word. Only the lines of those pairs are read again.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ LEAST = 0.8
 #: Words are counted in so many buckets. Only their order depends on it, not the result.
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
+#: Where each choice of two words starts among a line's words in the order of their hashes, negative from the end.
+CHOICES = (1, 3, -2, -4)
 #: What tells a line from all others, also where rows repeat a doc_id: its document, its place there and a hash of its text.
 LINE = ["doc", "at", "mark"]
 SECOND = ["doc2", "at2", "mark2"]
@@ -76,18 +79,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     # A word's bucket is its lowest bits, so the rank can replace them and all words stay apart.
     ranked = F.transform("hashes", lambda w: F.get(rank, w.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(
         F.shiftrightunsigned(w, BUCKET_BITS)))
-    words = (lines.select(*LINE, hashed_words(F.col("line")).alias("hashes"))
-             .select(*LINE, F.xxhash64(F.array_min("hashes"), F.array_max("hashes")).alias("group"),
-                     F.sort_array(F.array_distinct(ranked)).alias("words")))
+    groups = F.array(*[F.hash(F.slice("hashes", start, 2), F.lit(start)) for start in CHOICES])
+    words = (lines.select(*LINE, F.sort_array(hashed_words(F.col("line"))).alias("hashes"))
+             .select(*LINE, groups.alias("groups"), F.sort_array(F.array_distinct(ranked)).alias("words")))
     size = F.size("words")
     # Each word flips one bit, so two sketches differ in no more bits than their lines do in words.
     sketch = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
     rarest = F.slice("words", F.lit(1), size - F.ceil(size * F.lit(LEAST) - 1e-9).cast("int") + 1)
     described = words.select(
-        F.xxhash64("words").alias("key"), *LINE, "group", size.alias("size"), sketch.alias("sketch"),
+        F.xxhash64("words").alias("key"), *LINE, "groups", size.alias("size"), sketch.alias("sketch"),
         F.transform(rarest, lambda w: F.shiftright(w, 32).cast("int")).alias("rarest"))
-    first = F.min(F.struct(*LINE, "size", "sketch", "group", "rarest")).alias("first")
+    first = F.min(F.struct(*LINE, "size", "sketch", "groups", "rarest")).alias("first")
     return described.groupBy("key").agg(first).select("first.*")
 
 
@@ -110,17 +113,21 @@ def pair() -> list[Column]:
     return [F.col(f"a.{name}") for name in LINE] + [F.col(f"b.{name}").alias(name2) for name, name2 in zip(LINE, SECOND)]
 
 
+#: Shorter lines only match lines with the same words.
+SHORTEST = LEAST / (1 - LEAST) - 1e-9
+
+
 def pairs_with_heads(sets: DataFrame) -> DataFrame:
-    """Pairs of a line and the first line of its group."""
-    heads = sets.groupBy("group").agg(F.min(F.struct(*LINE, "size", "sketch")).alias("head"), F.count("*").alias("members"))
+    """Pairs of a line and the first line of one of its groups."""
+    rows = sets.where(F.col("size") >= SHORTEST).select(*LINE, "size", "sketch", F.explode("groups").alias("group"))
+    heads = rows.groupBy("group").agg(F.min(F.struct(*LINE, "size", "sketch")).alias("head"), F.count("*").alias("members"))
     heads = store(heads.where("members > 1").select("group", "head.*"), "heads")
-    return sets.alias("a").join(heads.alias("b"), (F.col("a.group") == F.col("b.group")) & may_match("a", "b")).select(pair())
+    return rows.alias("a").join(heads.alias("b"), (F.col("a.group") == F.col("b.group")) & may_match("a", "b")).select(pair()).distinct()
 
 
 def pairs_by_rare_words(left: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs of a line of ``left`` and an earlier one, of ``left`` or ``others``, that may match."""
-    # Shorter lines only match lines with the same words.
-    rows = lambda sets: sets.where(F.col("size") >= LEAST / (1 - LEAST) - 1e-9).select(
+    rows = lambda sets: sets.where(F.col("size") >= SHORTEST).select(
         *LINE, "size", "sketch", F.posexplode("rarest").alias("place", "word"))
     # Of the words that two lines share, the rarest has no shared one before it.
     after = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
@@ -129,14 +136,34 @@ def pairs_by_rare_words(left: DataFrame, others: DataFrame) -> DataFrame:
     return found[0].unionByName(found[1]).distinct()
 
 
-def matches(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+def likely(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` whose rare words don't rule out a match, and how many of those words only one line has."""
+    known = sets.select(*LINE, "size", "rarest")
+    both = pairs.join(known, LINE).join(known.toDF(*SECOND, "size2", "rarest2"), SECOND)
+    # Below this word, the lists hold all words of their lines.
+    end = F.least(F.element_at("rarest", -1), F.element_at("rarest2", -1))
+    a, b = (F.array_distinct(F.filter(c, lambda w: w < end)) for c in ("rarest", "rarest2"))
+    different = F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b))
+    total = F.col("size") + F.col("size2")
+    return both.where(different <= total - 2 * shared(total)).select(*LINE, different.alias("different"), *SECOND)
+
+
+def matches(lines: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The first line of each pair whose words match the second's."""
+    pairs = store(likely(sets, store(pairs, "pairs")), "likely")
     wanted = pairs.select(LINE).union(pairs.select(SECOND)).distinct()
-    words = (lines.join(wanted, LINE, "left_semi")
-             .select(*LINE, F.array_distinct(hashed_words(F.col("line"))).alias("words")).dropDuplicates(LINE))
-    both = F.size(F.array_intersect("words", "words2"))
-    alike = both >= F.lit(LEAST) * (F.size("words") + F.size("words2") - both) - 1e-9
-    return pairs.join(words, LINE).join(words.toDF(*SECOND, "words2"), SECOND).where(alike).select(LINE).distinct()
+    words = store(lines.join(wanted, LINE, "left_semi").dropDuplicates(LINE)
+                  .select(*LINE, F.array_distinct(hashed_words(F.col("line"))).alias("words")), "words")
+
+    def confirmed(some: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("words", "words2"))
+        alike = both >= F.lit(LEAST) * (F.size("words") + F.size("words2") - both) - 1e-9
+        return some.join(words, LINE).join(words.toDF(*SECOND, "words2"), SECOND).where(alike).select(LINE).distinct()
+
+    # One match is enough, so each line meets its likeliest partner first, and the others only if that one fails.
+    likeliest = pairs.groupBy(LINE).agg(F.min(F.struct("different", *SECOND)).alias("second")).select(*LINE, "second.*")
+    found = store(confirmed(likeliest), "copies")
+    return found.unionByName(confirmed(pairs.join(found, LINE, "left_anti")))
 
 
 def lasting_lines(documents: DataFrame) -> DataFrame:
@@ -149,9 +176,9 @@ def lasting_lines(documents: DataFrame) -> DataFrame:
     """
     lines = lines_of(documents)
     sets = store(distinct_lines(lines), "lines")
-    copies = store(matches(lines, store(pairs_with_heads(sets), "pairs")), "copies")
+    copies = store(matches(lines, sets, pairs_with_heads(sets)), "copies")
     left, others = (sets.join(copies, LINE, how) for how in ("left_anti", "left_semi"))
-    gone = matches(lines, store(pairs_by_rare_words(left, others), "pairs"))
+    gone = matches(lines, sets, pairs_by_rare_words(left, others))
     stay = left.select(LINE).join(gone, LINE, "left_anti")
     return stay.groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("lines"))
 
