@@ -227,10 +227,12 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> Da
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings with the largest inner products for every fiftieth one, over 256ths of their components.
 
-    Embeddings that are null, or hold a null or a component that isn't finite, take no part.
+    Embeddings that are null, or hold a null or a component that isn't finite, take no part. Where rows
+    repeat a vec_id, it asks once, with the smallest of its vectors, and each row can be found.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     vectors = (read_table(spark, data_dir, "embeddings").where(F.col("vec_id").isNotNull() & usable & (F.size("embedding") > 0))
                .select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector")))
-    return largest_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+    queries = vectors.where("vec_id % 50 = 0").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return largest_inner_products(vectors, queries, k=5)

@@ -41,3 +41,10 @@ def test_few_null_and_unusable_vectors(spark, tmp_path):
     assert found == [(0, 1, 3, 256 * -1 + 128 * 512), (0, 2, 1, 256 * 128 + 128 * 128)]
     empty = spark.createDataFrame([], VECTOR)
     assert largest_inner_products(empty, empty, 5).count() == 0
+
+
+def test_a_repeated_id_asks_once(spark, tmp_path):
+    rows = [(50, [1.0, 0.0]), (50, [1.0, 0.0])] + [(i, [i / 256, 0.0]) for i in range(1, 9)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = nearest_embeddings(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(50, i + 1, 8 - i) for i in range(5)]
