@@ -99,9 +99,9 @@ def _small_star(e: DataFrame, total: int) -> DataFrame:
 
 
 def _cut_with_signature(rounds: Rounds, e: DataFrame) -> tuple[DataFrame, tuple]:
-    """Checkpoint ``e`` and return it with its signature (size and hash sum).
+    """Cut ``e`` and return it with its signature (size and hash sum).
 
-    The signature is observed in the checkpoint job itself, so a round costs one action.
+    The signature is observed in the job that writes it, so a round costs one action.
     """
     seen = Observation()
     stored = rounds.cut(e.observe(seen, F.count(F.lit(1)).alias("n"),
@@ -117,7 +117,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
     component) with component = smallest node id of the component. Rounds
     repeat until the edge set stops changing (it converges to one star per
     component, centred on the smallest id), which takes O(log^2 n) rounds.
-    Each round costs one action: the new edge set is checkpointed while its
+    Each round costs one action: the new edge set is written while its
     signature (size and hash sum) is observed; equal signatures are confirmed
     with exact set differences before stopping.
     """
@@ -129,13 +129,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: i
             rounds.tick()
             nxt, nsig = _cut_with_signature(rounds, _small_star(_large_star(e, sig[0]), sig[0]))
             if nsig == sig and nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-                e = nxt
                 break
+            rounds.drop(e)
             e, sig = nxt, nsig
         parent = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
         labelled = nodes.select("node").distinct().join(parent, "node", "left")
         result = labelled.select("node", F.coalesce("component", "node").alias("component"))
-        return rounds.keep(result, checkpoint=True)
+        return rounds.result(result)
     finally:
         rounds.release()
 
@@ -267,7 +267,7 @@ def strong_components(arcs: DataFrame, nodes: DataFrame | None = None, checkpoin
         cnodes = rep.select(F.col("rep").alias("node")).distinct()
         labels = _scc_by_colouring(cnodes, ce, rounds)
         out = rep.join(labels.withColumnRenamed("node", "rep"), "rep").select("node", "component")
-        return rounds.keep(out, checkpoint=True)
+        return rounds.result(out)
     finally:
         rounds.release()
 
@@ -324,7 +324,7 @@ def reachable(arcs: DataFrame, start: DataFrame, backward: bool = False) -> Data
             pending.append(nxt)
             frontier = nxt
         out = rep.join(reached.withColumnRenamed("node", "rep"), "rep").select("node")
-        return rounds.keep(out, checkpoint=True)
+        return rounds.result(out)
     finally:
         rounds.release()
 
@@ -368,6 +368,6 @@ def shortest_paths(arcs: DataFrame, source: int, checkpoint_every: int = 3) -> D
                 pending = []
             pending.append(improved)
             frontier = improved
-        return rounds.cut(best.repartition("node"))
+        return rounds.result(best.repartition("node"))
     finally:
         rounds.release()

@@ -1,7 +1,9 @@
 """Road graph operators against hand-worked cases and brute-force searches on small made-up graphs."""
 
 import heapq
+import pathlib
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.operators import graph
 from mobiflow.operators import network as net
+from mobiflow.session import checkpoint_root
 from mobiflow.sources.schemas import ROAD_VERTICES, ROAD_WAYS
 
 
@@ -208,3 +211,23 @@ def test_no_task_gets_most_edges_of_a_hub(spark):
     joined = graph.connected_components(star.unionByName(spark.createDataFrame([(20_000, 30_000), (40_000, 40_001)], "u long, v long")),
                                         spark.createDataFrame([(i,) for i in (0, 7, 20_000, 30_000, 40_001, 50_000)], "node long"))
     assert labels_of(joined) == {0: 0, 7: 0, 20_000: 0, 30_000: 0, 40_001: 40_000, 50_000: 50_000}
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
+    edges = spark.range(200).selectExpr("id AS u", "id + 1 AS v")
+    labels = graph.connected_components(edges, spark.range(201).withColumnRenamed("id", "node"))
+    assert {r["component"] for r in labels.collect()} == {0}
+    capsys.readouterr()
+    labels.explain("cost")
+    number, unit = re.search(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out).groups()
+    assert float(number) < 1100 and unit in ("B", "KiB")
+
+
+def test_only_the_result_of_the_rounds_stays_on_disk(spark):
+    def folders():
+        return set(pathlib.Path(checkpoint_root(spark).removeprefix("file:")).glob("connected-components-*"))
+    before = folders()
+    edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "u long, v long")
+    labels = graph.connected_components(edges, spark.range(10).withColumnRenamed("id", "node"))
+    assert len(folders() - before) == 1
+    assert labels.count() == 10
