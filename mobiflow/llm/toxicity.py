@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.llm.text_arrays import FOLDED_CODES, Texts
+from mobiflow.llm.text_arrays import FOLDED_CODES, Texts, small_batches
 from mobiflow.session import checkpoint_root
 from mobiflow.sources.tables import read_table
 
@@ -113,8 +113,8 @@ def fit(features: np.ndarray, feature: np.ndarray, sentence: np.ndarray, documen
 
 
 def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and other documents of each batch have each feature."""
-    for batch in batches:
+    """How many toxic and other documents of each slice of a batch have each feature."""
+    for batch in small_batches(batches):
         found, toxic = Sentences(batch.column("text")), batch.column("toxic").to_numpy()
         names, owners = zip(*((feature, found.text[found.of_word[word]]) for word, feature in found.features()))
         pairs = np.unique(np.stack([np.concatenate(names), np.concatenate(owners).astype(np.uint64)]), axis=1)
@@ -128,7 +128,7 @@ def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _examples(features: np.ndarray):
     """Each text's sentences and the places of their known features."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = Sentences(batch.column("text"))
             sentence, place = found.known(features)
             order = np.argsort(sentence, kind="stable")
@@ -181,7 +181,7 @@ def _scores(model: Model):
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = Sentences(batch.column("text"))
             logits, texts = model.logits(found), found.texts
             score = -np.expm1(-np.bincount(found.text, _harm(logits), len(texts)))
@@ -214,7 +214,7 @@ def keep_harmless(documents: DataFrame, model: Model, limit: float = FLAGGED) ->
     place = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, place):
             found = Sentences(batch.column(place))
             score = -np.expm1(-np.bincount(found.text, _harm(model.logits(found)), len(found.texts)))
             yield batch.filter(pa.array(score < limit))

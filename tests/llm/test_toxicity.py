@@ -1,10 +1,13 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mobiflow.llm.toxicity import held_out, keep_harmless, score_toxicity, train
+from mobiflow.llm.text_arrays import small_batches
+from mobiflow.llm.toxicity import _document_features, held_out, keep_harmless, score_toxicity, train
 
 CALM = [f"word{i}" for i in range(300)]
 BAD = ["vile", "awful", "nasty"]  # stand for insults in these made-up texts
@@ -59,3 +62,25 @@ def test_without_labels_nothing_is_toxic(spark, documents):
 def test_a_quarter_is_held_out(spark):
     share = np.mean([r[0] for r in spark.range(2000).select(held_out(F.col("id"))).collect()])
     assert 0.2 < share < 0.3
+
+
+def test_memory_does_not_grow_with_the_rows_of_a_batch():
+    text = " ".join(CALM * 10)
+
+    def peak(rows):
+        batch = pa.record_batch({"text": [text] * rows, "toxic": [i % 2 for i in range(rows)]})
+        tracemalloc.start()
+        counted = sum(sum(found.column("toxic").to_pylist()) for found in _document_features(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most, counted
+
+    (small, few), (large, many) = peak(50), peak(400)
+    assert many == 8 * few and large < 2 * small
+
+
+def test_slices_hold_all_rows():
+    texts = ["a", None, "", "b" * 50, "c" * 5, "d" * 5, None]
+    slices = [b.column("text").to_pylist() for b in small_batches(iter([pa.record_batch({"text": texts})]), most=10)]
+    assert sum(slices, []) == texts and len(slices) > 2
+    assert all(len(s) == 1 or sum(len(t or "") for t in s[1:]) <= 10 for s in slices)
