@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from mobiflow.llm.line_dedup import lasting_lines, remove_repeated_lines
+from mobiflow.llm.line_dedup import distinct_lines, lasting_lines, lines_of, pairs_by_rare_words, remove_repeated_lines
 
 
 def similar(a, b):
@@ -91,3 +91,17 @@ def test_different_words_with_equal_short_hashes_are_no_copies(documents):
     frame = documents([(i, "\n".join(pair)) for i, pair in enumerate(pairs)])
     assert frame.selectExpr("split(text, '\n') as w").where("hash(w[0]) = hash(w[1])").count() == len(pairs)
     assert {r.doc: r.lines for r in lasting_lines(frame).collect()} == {i: [0, 1] for i in range(len(pairs))}
+
+
+def test_candidates_carry_places_without_hashes(documents):
+    rows = [(i, " ".join(f"w{j}" for j in range(i, i + 20))) for i in range(3)]
+    sets = distinct_lines(lines_of(documents(rows)))
+    pairs = pairs_by_rare_words(sets, sets.where("false"))
+    assert pairs.columns == ["doc", "at", "doc2", "at2"]
+    assert {(1, 0, 0, 0), (2, 0, 1, 0)} <= set(map(tuple, pairs.collect()))
+
+
+def test_rows_with_one_id_and_several_lines_at_a_place(documents):
+    text = lambda name, first=0: " ".join(f"{name}{i}" for i in range(first, first + 20))
+    frame = documents([(1, text("a")), (2, text("a", 1)), (2, text("b")), (2, text("c")), (3, text("b", 1)), (3, text("d")), (4, text("d", 1))])
+    assert places(frame) == {1: [0], 2: [0], 3: [0]}
